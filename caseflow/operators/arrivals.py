@@ -1,8 +1,11 @@
 """Fetched records as arrivals, and their per-record casts.
 
 A record's place in the load is its arrival ``(run_id, page, position)``. A page
-landed twice repeats all its rows exactly, so one row per arrival is kept
-(``dropDuplicates`` on the arrival: a partial aggregate, then one shuffle).
+landed twice repeats all its rows exactly, so one row per arrival is kept. As
+the copies are identical, the columns a job needs are projected first and the
+projection is deduplicated with ``distinct`` (a hash aggregate on the whole
+narrow row, partial per task, then one shuffle); only those columns cross the
+shuffle.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.functions import coords, dates, keys
-from caseflow.schemas import ARRIVAL
+from caseflow.schemas import ARRIVAL, RECORD_FIELDS
 from caseflow.sources import tables
 
 # Fields of a record besides its key.
@@ -24,9 +27,11 @@ def arrival_order() -> Column:
     return F.struct(*[F.col(c) for c in ARRIVAL])
 
 
-def distinct_arrivals(records: DataFrame) -> DataFrame:
-    """One row per arrival ``(run_id, page, position)``."""
-    return records.dropDuplicates(ARRIVAL)
+def distinct_arrivals(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per arrival ``(run_id, page, position)`` with ``columns`` (default all)."""
+    if columns is None:
+        return records.distinct()
+    return records.select(*ARRIVAL, *[c for c in columns if c not in ARRIVAL]).distinct()
 
 
 def with_keys(records: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def with_keys(records: DataFrame) -> DataFrame:
 
 def request_key_cast(records: DataFrame) -> DataFrame:
     """Key text, integer key and usability per distinct arrival."""
-    return (distinct_arrivals(records)
+    return (distinct_arrivals(records, ["unique_key"])
             .select(*ARRIVAL, F.col("unique_key").alias("key_text"),
                     keys.usable_key(F.col("unique_key")).alias("unique_key"))
             .withColumn("usable", F.col("unique_key").isNotNull()))
@@ -44,7 +49,7 @@ def request_key_cast(records: DataFrame) -> DataFrame:
 
 def timestamp_normalize(records: DataFrame) -> DataFrame:
     """Both date texts rewritten into the stored form, per distinct arrival."""
-    return distinct_arrivals(records).select(
+    return distinct_arrivals(records, ["created_date", "closed_date"]).select(
         *ARRIVAL,
         dates.normalize_timestamp(F.col("created_date")).alias("created_date"),
         dates.normalize_timestamp(F.col("closed_date")).alias("closed_date"))
@@ -52,7 +57,7 @@ def timestamp_normalize(records: DataFrame) -> DataFrame:
 
 def coordinate_cast(records: DataFrame) -> DataFrame:
     """Numeric coordinates and whether both texts could be read."""
-    return distinct_arrivals(records).select(
+    return distinct_arrivals(records, ["latitude", "longitude"]).select(
         *ARRIVAL,
         coords.coordinate(F.col("latitude")).alias("latitude"),
         coords.coordinate(F.col("longitude")).alias("longitude"),
@@ -80,7 +85,7 @@ def clean_records(records: DataFrame) -> DataFrame:
     A record is fatal when its creation text is null or empty or a coordinate
     text cannot be read.
     """
-    keyed = with_keys(distinct_arrivals(records)).where(F.col("key").isNotNull())
+    keyed = with_keys(distinct_arrivals(records, RECORD_FIELDS)).where(F.col("key").isNotNull())
     fatal = ((F.col("created_date").isNull()) | (F.col("created_date") == "")
              | ~(coords.coordinate_readable(F.col("latitude")) & coords.coordinate_readable(F.col("longitude"))))
     return keyed.select(*ARRIVAL, *cleaned_columns(F.col("key")), fatal.alias("fatal"))
@@ -103,7 +108,8 @@ def created_window_filter(records: DataFrame, runs: DataFrame) -> DataFrame:
 
     ``load_runs`` has one small row per run and is joined by size (broadcast).
     """
-    arrivals = distinct_arrivals(records).withColumn("created_us", dates.readable_micros(F.col("created_date")))
+    arrivals = (distinct_arrivals(records, ["unique_key", "created_date"])
+                .withColumn("created_us", dates.readable_micros(F.col("created_date"))))
     windows = runs.select("run_id", "window_start", "window_end")
     return (arrivals.join(windows, "run_id")
             .where(in_window(F.col("created_us"), F.col("window_start"), F.col("window_end")))
@@ -117,7 +123,7 @@ def source_window_count(runs: DataFrame, records: DataFrame) -> DataFrame:
     so runs without records still get a row with zeros.
     """
     windows = runs.select("run_id", "window_start", "window_end")
-    arrivals = (distinct_arrivals(records)
+    arrivals = (distinct_arrivals(records, ["created_date"])
                 .select("run_id", dates.readable_micros(F.col("created_date")).alias("created_us"))
                 .join(windows, "run_id"))
     counts = (arrivals.groupBy("run_id")

@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.arrivals import arrival_order, distinct_arrivals, with_keys
 from caseflow.operators.rejection import rejected_pages, without_refused_pages
-from caseflow.schemas import DIMENSION_ID_COLUMNS, DIMENSIONS
+from caseflow.schemas import DIMENSION_ID_COLUMNS, DIMENSIONS, RECORD_FIELDS
 from caseflow.sources import tables
 
 
 def accepted_arrivals(records: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """Distinct arrivals with a usable key (``key``) on pages not refused."""
-    arrivals = with_keys(distinct_arrivals(records))
+    arrivals = with_keys(distinct_arrivals(records, RECORD_FIELDS))
     if refused is None:
         refused = rejected_pages(records)
     return without_refused_pages(arrivals.where(F.col("key").isNotNull()), refused)

@@ -65,7 +65,7 @@ def load_summary(records: DataFrame, pages: DataFrame) -> DataFrame:
     Landed pages count by their array length (``'[]'`` pages included); the
     requests of landed pages come from the decoded records.
     """
-    arrivals = with_keys(distinct_arrivals(records)).select("run_id", "page", "key")
+    arrivals = with_keys(distinct_arrivals(records, ["unique_key"])).select("run_id", "page", "key")
     decoded = decode_pages(pages).select("run_id", "page", keys.usable_key(F.col("unique_key")).alias("key"))
     rows = arrivals.unionByName(decoded)
     per_run_records = (rows.groupBy("run_id")
@@ -83,16 +83,17 @@ def load_summary(records: DataFrame, pages: DataFrame) -> DataFrame:
                     F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")))
 
 
-def keyed_arrivals(records: DataFrame) -> DataFrame:
+def keyed_arrivals(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct arrivals with a usable key, the key as ``unique_key`` BIGINT."""
-    return (with_keys(distinct_arrivals(records)).where(F.col("key").isNotNull())
+    fields = None if columns is None else ["unique_key", *columns]
+    return (with_keys(distinct_arrivals(records, fields)).where(F.col("key").isNotNull())
             .drop("unique_key").withColumnRenamed("key", "unique_key"))
 
 
 def resend_history(records: DataFrame) -> DataFrame:
     """How often each request arrived, in how many runs and versions."""
     version = F.struct(*[F.col(c) for c in VALUE_FIELDS])
-    return (keyed_arrivals(records)
+    return (keyed_arrivals(records, VALUE_FIELDS)
             .groupBy("unique_key")
             .agg(F.count(F.lit(1)).alias("arrivals"),
                  F.count_distinct("run_id").alias("runs"),
@@ -110,7 +111,7 @@ def reopened_requests(records: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("unique_key").orderBy(*ARRIVAL)
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
     closed = arrived_closed(F.col("closed_date"))
-    marked = (keyed_arrivals(records)
+    marked = (keyed_arrivals(records, ["closed_date"])
               .select("unique_key", *ARRIVAL, "closed_date", closed.alias("closed"))
               .withColumn("last_closed", F.max(F.when(F.col("closed"), F.struct(
                   arrival_order().alias("at"), F.col("run_id").alias("run_id"),
@@ -134,7 +135,7 @@ def late_closures(records: DataFrame, runs: DataFrame) -> DataFrame:
     closed = arrived_closed(F.col("closed_date"))
     first_closed = F.when(closed, F.struct(arrival_order().alias("at"), F.col("run_id").alias("run_id"),
                                            F.col("closed_date").alias("closed_date")))
-    per_key = (keyed_arrivals(records)
+    per_key = (keyed_arrivals(records, ["closed_date"])
                .groupBy("unique_key")
                .agg(F.min_by(F.struct(F.col("run_id").alias("run_id"), closed.alias("closed")),
                              arrival_order()).alias("first"),

@@ -18,6 +18,9 @@ from caseflow.sources.json_pages import decode_pages
 
 PAGE = ["run_id", "page"]
 
+# The fields page refusal looks at.
+REFUSAL_FIELDS = ["unique_key", "created_date", "latitude", "longitude"]
+
 
 def missing_created(created: Column) -> Column:
     return created.isNull() | (created == "")
@@ -50,7 +53,7 @@ def refused_pages(arrivals: DataFrame, source: str) -> DataFrame:
 
 def rejected_pages(records: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Refused pages of the decoded records and, if given, of landed pages."""
-    out = refused_pages(distinct_arrivals(records), "records")
+    out = refused_pages(distinct_arrivals(records, REFUSAL_FIELDS), "records")
     if pages is not None:
         out = out.unionByName(refused_pages(decode_pages(pages), "pages"))
     return out
