@@ -14,7 +14,8 @@ from tests.compare import assert_same_rows
 TABLES = ["stored_requests", "dimension_members", "request_records", "request_pages", "load_runs"]
 MODULES = ["caseflow.plans.workload", "caseflow.plans.boroughs", "caseflow.plans.time_series",
            "caseflow.plans.audits", "caseflow.operators.checks", "caseflow.operators.arrivals",
-           "caseflow.operators.history"]
+           "caseflow.operators.history", "caseflow.operators.rejection", "caseflow.operators.dimensions",
+           "caseflow.operators.upsert", "caseflow.plans.warehouse", "caseflow.sources.json_pages"]
 
 SQL_FILES = sorted(Path(caseflow.__file__).parent.rglob("*.sql"))
 
