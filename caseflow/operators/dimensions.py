@@ -17,15 +17,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.arrivals import arrival_order, distinct_arrivals, with_keys
+from caseflow.operators.arrivals import arrival_order, with_keys
 from caseflow.operators.rejection import rejected_pages, without_refused_pages
-from caseflow.schemas import DIMENSION_ID_COLUMNS, DIMENSIONS, RECORD_FIELDS
+from caseflow.schemas import ARRIVAL, DIMENSION_ID_COLUMNS, DIMENSIONS, RECORD_FIELDS
 from caseflow.sources import tables
 
 
-def accepted_arrivals(records: DataFrame, refused: DataFrame | None = None) -> DataFrame:
-    """Distinct arrivals with a usable key (``key``) on pages not refused."""
-    arrivals = with_keys(distinct_arrivals(records, RECORD_FIELDS))
+def accepted_arrivals(records: DataFrame, refused: DataFrame | None = None,
+                      distinct: bool = True) -> DataFrame:
+    """Arrivals with a usable key (``key``) on pages not refused.
+
+    With ``distinct`` false, a page landed twice keeps both copies: the copies
+    are identical, so first-arrival minima and last-arrival ``max_by`` come out
+    the same, and the load skips a full-width shuffle of the largest table.
+    """
+    fields = records.select(*ARRIVAL, *RECORD_FIELDS)
+    arrivals = with_keys(fields.distinct() if distinct else fields)
     if refused is None:
         refused = rejected_pages(records)
     return without_refused_pages(arrivals.where(F.col("key").isNotNull()), refused)
@@ -61,7 +68,7 @@ def number_new_names(first_arrivals: DataFrame, offsets: DataFrame | None = None
 
 def dimension_build(records: DataFrame) -> DataFrame:
     """The four dimensions from the fetched records alone."""
-    firsts = name_first_arrivals(accepted_arrivals(records))
+    firsts = name_first_arrivals(accepted_arrivals(records, distinct=False))
     return number_new_names(firsts).select("dimension", "id", "name")
 
 
@@ -75,7 +82,7 @@ def new_members(members: DataFrame, first_arrivals: DataFrame) -> DataFrame:
 
 def dimension_extend(members: DataFrame, records: DataFrame) -> DataFrame:
     """All members, old and new, with ``is_new`` marking the added ones."""
-    firsts = name_first_arrivals(accepted_arrivals(records))
+    firsts = name_first_arrivals(accepted_arrivals(records, distinct=False))
     added = new_members(members, firsts).select("dimension", "id", "name", F.lit(True).alias("is_new"))
     old = distinct_members(members).withColumn("is_new", F.lit(False))
     return old.unionByName(added)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.plans import audits, boroughs, time_series, workload
-from caseflow.session import run_folder
+from caseflow.session import materialize, run_folder
 from caseflow.sources import tables
 
 # Published file names, headers and source columns of the four exported reports.
@@ -88,7 +88,7 @@ def write_reports(stored: DataFrame, members: DataFrame, out_dir: str) -> DataFr
     Each file is written as one text part inside a folder named like the
     published file; ``out_dir`` must not hold them yet.
     """
-    lines = [df.checkpoint() for df in exported_reports(stored, members)]
+    lines = [materialize(df) for df in exported_reports(stored, members)]
     for df, (name, _, _) in zip(lines, EXPORTS):
         (df.repartition(1).sortWithinPartitions("line_number").select("line")
          .write.mode("errorifexists").text(f"{out_dir.rstrip('/')}/{name}"))

@@ -67,6 +67,20 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df):
+    """Reliably checkpoint ``df`` (cutting its lineage), computing it once.
+
+    An eager checkpoint of an unpersisted DataFrame runs its plan twice (once
+    for the job, once for the checkpoint write), so the rows are persisted for
+    the duration of the checkpoint and released afterwards.
+    """
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can inspect a local folder."""
     if path.startswith("file:"):
@@ -76,4 +90,4 @@ def local_path(path: str) -> str:
     return path
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "run_folder", "local_path"]
+__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "run_folder", "materialize", "local_path"]
