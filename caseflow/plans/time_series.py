@@ -12,7 +12,7 @@ time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions import calendar, dates
@@ -102,43 +102,48 @@ def anomaly_days(stored: DataFrame, baseline_rows: int = 28, sigmas: float = 3.0
             .drop("row_number"))
 
 
-def _weekday_hour_counts(stored: DataFrame) -> DataFrame:
-    view = request_view(stored).where(F.col("created_us").isNotNull())
-    day = dates.utc_date(F.col("created_us"))
-    return (view.groupBy(calendar.weekday_number_from_monday(day).alias("day_number"),
-                         dates.utc_hour(F.col("created_us")).alias("hour_of_day"))
-            .agg(F.count(F.lit(1)).alias("requests")))
+def _readable_creations(stored: DataFrame) -> DataFrame:
+    return request_view(stored).where(F.col("created_us").isNotNull())
+
+
+def _weekday_from_monday() -> Column:
+    return calendar.weekday_number_from_monday(dates.utc_date(F.col("created_us")))
+
+
+def _weekday_names(number: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(n) for n in calendar.WEEKDAY_NAMES_FROM_MONDAY]), number)
 
 
 def weekday_profile(stored: DataFrame) -> DataFrame:
     """Seven rows, Monday to Sunday: requests (null when none) and share.
 
-    The seven days come from a seven-row frame left-joined to the counts, so a
+    The seven days come from a seven-row range left-joined to the counts, so a
     day without requests keeps its row with nulls rather than zeros.
     """
-    spark = stored.sparkSession
-    days = spark.createDataFrame(
-        [(i + 1, name) for i, name in enumerate(calendar.WEEKDAY_NAMES_FROM_MONDAY)],
-        "day_number INT, day STRING")
-    counts = (_weekday_hour_counts(stored).groupBy("day_number")
-              .agg(F.sum("requests").cast("bigint").alias("requests")))
+    days = stored.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("day_number"))
+    counts = (_readable_creations(stored)
+              .groupBy(_weekday_from_monday().alias("day_number"))
+              .agg(F.count(F.lit(1)).alias("requests")))
     total = F.sum("requests").over(Window.partitionBy())
     return (days.join(counts, "day_number", "left")
-            .select("day", "day_number", "requests",
+            .select(_weekday_names(F.col("day_number")).alias("day"), "day_number", "requests",
                     round_half_even(F.lit(100.0) * F.col("requests") / total).alias("percentage")))
 
 
 def hourly_profile(stored: DataFrame) -> DataFrame:
     """Requests by UTC hour of creation, hours with requests only."""
-    return (_weekday_hour_counts(stored).groupBy("hour_of_day")
-            .agg(F.sum("requests").cast("bigint").alias("requests")))
+    return (_readable_creations(stored)
+            .groupBy(dates.utc_hour(F.col("created_us")).alias("hour_of_day"))
+            .agg(F.count(F.lit(1)).alias("requests")))
 
 
 def weekday_hour_matrix(stored: DataFrame) -> DataFrame:
     """Requests per (weekday, hour) cell with requests; Monday is day 1."""
-    names = F.element_at(F.array(*[F.lit(n) for n in calendar.WEEKDAY_NAMES_FROM_MONDAY]),
-                         F.col("day_number"))
-    return _weekday_hour_counts(stored).select("day_number", names.alias("day"), "hour_of_day", "requests")
+    counts = (_readable_creations(stored)
+              .groupBy(_weekday_from_monday().alias("day_number"),
+                       dates.utc_hour(F.col("created_us")).alias("hour_of_day"))
+              .agg(F.count(F.lit(1)).alias("requests")))
+    return counts.select("day_number", _weekday_names(F.col("day_number")).alias("day"), "hour_of_day", "requests")
 
 
 def complaint_type_monthly_trend(stored: DataFrame, members: DataFrame) -> DataFrame:
