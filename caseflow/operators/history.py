@@ -37,24 +37,42 @@ def replayed_pages(records: DataFrame, pages: DataFrame) -> DataFrame:
     return from_records.unionByName(from_pages)
 
 
-def late_page_arrivals(pages: DataFrame) -> DataFrame:
+def late_page_arrivals(pages: DataFrame, block_pages: int = 1000, bucket_seconds: int = 3600) -> DataFrame:
     """Pages overtaken by a higher page of the same run that landed earlier.
 
-    A window over each run's pages (one row per page, not per record) finds
-    the late ones: those landed after the earliest landing among the run's
-    higher pages. Only for those few is the number of overtaking pages counted,
-    by joining a late page with the pages of its run that both follow it and
-    landed before it.
+    A run can hold a large share of all pages, so no step keeps a whole run in
+    one task:
+
+    * a page is late when it landed after the earliest landing among the run's
+      higher pages. That suffix minimum is computed in blocks of
+      ``block_pages`` pages: one window over each run's block minima (pages /
+      ``block_pages`` rows) and one window inside each block;
+    * for late pages only, the overtaking pages are counted with a range join
+      bucketed by landing time: a late page is paired just with the pages of its
+      run landed within its lateness interval, split into ``bucket_seconds``
+      buckets.
     """
-    distinct = pages.groupBy(*PAGE).agg(F.min("landed_at").alias("landed_at"))
-    higher = Window.partitionBy("run_id").orderBy(F.desc("page")).rowsBetween(Window.unboundedPreceding, -1)
-    late = (distinct.withColumn("earliest_higher", F.min("landed_at").over(higher))
-            .where(F.col("earliest_higher") < F.col("landed_at"))
-            .select(*PAGE, "landed_at"))
-    others = distinct.select(F.col("run_id").alias("o_run"), F.col("page").alias("o_page"),
-                             F.col("landed_at").alias("o_landed"))
-    pairs = late.join(others, (F.col("run_id") == F.col("o_run")) & (F.col("o_page") > F.col("page"))
-                      & (F.col("o_landed") < F.col("landed_at")))
+    distinct = (pages.groupBy(*PAGE).agg(F.min("landed_at").alias("landed_at"))
+                .withColumn("block", F.floor(F.col("page") / F.lit(block_pages))))
+    block_min = distinct.groupBy("run_id", "block").agg(F.min("landed_at").alias("block_min"))
+    later_blocks = Window.partitionBy("run_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    block_suffix = block_min.select("run_id", "block", F.min("block_min").over(later_blocks).alias("later_min"))
+    in_block = Window.partitionBy("run_id", "block").orderBy(F.desc("page")).rowsBetween(Window.unboundedPreceding, -1)
+    candidates = (distinct.withColumn("block_later_min", F.min("landed_at").over(in_block))
+                  .join(block_suffix, ["run_id", "block"])
+                  .withColumn("earliest_higher", F.least("block_later_min", "later_min")))
+    late = (candidates.where(F.col("earliest_higher") < F.col("landed_at"))
+            .select(*PAGE, "landed_at", "earliest_higher"))
+
+    def bucket(ts):
+        return F.floor(F.unix_micros(ts) / F.lit(bucket_seconds * 1_000_000))
+
+    spans = late.withColumn("bucket", F.explode(F.sequence(bucket(F.col("earliest_higher")),
+                                                           bucket(F.col("landed_at")))))
+    others = distinct.select(F.col("run_id"), F.col("page").alias("o_page"), F.col("landed_at").alias("o_landed"),
+                             bucket(F.col("landed_at")).alias("bucket"))
+    pairs = (spans.join(others, ["run_id", "bucket"])
+             .where((F.col("o_page") > F.col("page")) & (F.col("o_landed") < F.col("landed_at"))))
     return (pairs.groupBy(*PAGE, "landed_at")
             .agg(F.count(F.lit(1)).alias("overtaken_by")))
 

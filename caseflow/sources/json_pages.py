@@ -35,9 +35,11 @@ def decode_pages(pages: DataFrame, keep_duplicates: bool = False) -> DataFrame:
         F.raise_error(F.concat(F.lit("page body is not a JSON array: run "),
                                F.col("run_id").cast("string"), F.lit(" page "),
                                F.col("page").cast("string"))))
-    parsed = distinct.select(
-        "run_id", "page", "landed_at",
-        F.from_json(checked, PAGE_SCHEMA, {"mode": "FAILFAST"}).alias("records"))
+    records = F.from_json(checked, PAGE_SCHEMA, {"mode": "FAILFAST"})
+    objects_only = F.when(F.exists(records, lambda r: r.isNull()), F.raise_error(
+        F.concat(F.lit("page holds an element that is not an object: run "), F.col("run_id").cast("string"),
+                 F.lit(" page "), F.col("page").cast("string")))).otherwise(records)
+    parsed = distinct.select("run_id", "page", "landed_at", objects_only.alias("records"))
     return (parsed
             .select("run_id", "page", "landed_at", F.posexplode("records").alias("position", "record"))
             .select("run_id", "page", F.col("position").cast("int").alias("position"), "landed_at",

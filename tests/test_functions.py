@@ -76,3 +76,30 @@ def test_rounding_rules(spark):
     df = spark.createDataFrame([(0.125,), (0.135,), (-0.125,), (2.675,), (-0.001,)], "x double")
     rows = df.select(round_half_up(F.col("x")), round_half_even(F.col("x"))).collect()
     assert [tuple(r) for r in rows] == [(0.13, 0.12), (0.14, 0.14), (-0.13, -0.12), (2.68, 2.68), (0.0, 0.0)]
+
+
+def test_late_pages_against_brute_force(spark):
+    from datetime import datetime, timedelta
+
+    from caseflow.operators.history import late_page_arrivals
+    from caseflow.schemas import REQUEST_PAGES_SCHEMA
+    start = datetime(2026, 5, 1, 4, 0)
+    # made-up landing times: pages land a minute apart, except a few that land late
+    delays = {3: 95, 7: 30, 12: 400, 40: 2}
+    rows = []
+    for run in (1, 2):
+        for page in range(60):
+            landed = start + timedelta(minutes=page + delays.get(page, 0) * run)
+            rows.append((run, page, landed, "[]"))
+    rows.append((1, 3, start + timedelta(minutes=200), "[]"))   # landed twice; the earlier landing counts
+    pages = spark.createDataFrame(rows, REQUEST_PAGES_SCHEMA)
+    got = sorted(tuple(r) for r in late_page_arrivals(pages, block_pages=8, bucket_seconds=600).collect())
+    first = {}
+    for run, page, landed, _ in rows:
+        first[(run, page)] = min(landed, first.get((run, page), landed))
+    want = []
+    for (run, page), landed in first.items():
+        n = sum(1 for (r2, p2), l2 in first.items() if r2 == run and p2 > page and l2 < landed)
+        if n:
+            want.append((run, page, landed, n))
+    assert got == sorted(want)
