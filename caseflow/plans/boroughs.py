@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caseflow.functions import calendar, dates
 from caseflow.functions.rounding import round_half_even
 from caseflow.operators.lookup import attach_names
 from caseflow.plans.requests import duration_sums, mean_hours, request_view
@@ -105,6 +106,27 @@ def borough_daily_trend(stored: DataFrame, members: DataFrame, rows: int = 7) ->
     return per_name.withColumn("ma_7", F.avg("daily_count").over(frame))
 
 
+def borough_weekday_profile(stored: DataFrame, members: DataFrame) -> DataFrame:
+    """Requests per borough and UTC weekday (Monday = 1), with the weekday's
+    share of the borough's requests, for staffing by area.
+
+    Null boroughs and ``Unspecified`` are left out, as in the other borough
+    comparisons; only requests with a readable creation time count. Shares are
+    unrounded; weekdays without requests have no row.
+    """
+    view = request_view(stored).where(F.col("created_us").isNotNull())
+    day = calendar.weekday_number_from_monday(dates.utc_date(F.col("created_us")))
+    per_id = view.groupBy("borough_id", day.alias("day_number")).agg(F.count(F.lit(1)).alias("requests"))
+    per_name = (attach_names(per_id, members, ["borough"])
+                .where(F.col("borough").isNotNull() & (F.col("borough") != F.lit(UNSPECIFIED_BOROUGH)))
+                .groupBy("borough", "day_number")
+                .agg(F.sum("requests").cast("bigint").alias("requests")))
+    borough_total = F.sum("requests").over(Window.partitionBy("borough"))
+    names = F.element_at(F.array(*[F.lit(n) for n in calendar.WEEKDAY_NAMES_FROM_MONDAY]), F.col("day_number"))
+    return per_name.select("borough", F.col("day_number").cast("int").alias("day_number"), names.alias("day"),
+                           "requests", (F.lit(100.0) * F.col("requests") / borough_total).alias("share_pct"))
+
+
 def coordinate_quality_summary(stored: DataFrame, members: DataFrame) -> DataFrame:
     """Per borough (null as its own row): requests carrying usable coordinates."""
     view = request_view(stored)
@@ -139,6 +161,10 @@ def borough_daily_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     return borough_daily_trend(tables.stored_requests(spark, folder), tables.dimension_members(spark, folder))
 
 
+def borough_weekday_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return borough_weekday_profile(tables.stored_requests(spark, folder), tables.dimension_members(spark, folder))
+
+
 def coordinate_quality_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return coordinate_quality_summary(tables.stored_requests(spark, folder),
                                       tables.dimension_members(spark, folder))
