@@ -153,3 +153,19 @@ def test_threshold_and_ties(spark):
     assert difficulty == ["Busy"]
     agencies = [r["agency"] for r in workload.agency_workload(stored, members).collect()]
     assert agencies == [f"AG{i:02d}" for i in range(1, 16)]
+
+
+def test_csv_lines_format(spark):
+    from caseflow.plans.export import csv_lines
+    # made-up report rows with a comma, a quote, a null and whole-number doubles
+    report = spark.createDataFrame(
+        [("B, Inc", 2, 6.0, date(2024, 1, 1)), ('Say "hi"', 5, None, None), ("plain", 3, 0.1 + 0.2, date(2024, 2, 1))],
+        "name string, n bigint, x double, d date")
+    lines = csv_lines(report, "f.csv", ["name", "N", "X", "D"], ["name", "n", "x", "d"],
+                      [F.desc("n"), F.asc("name")]).orderBy("line_number").collect()
+    assert [(r["line_number"], r["line"]) for r in lines] == [
+        (1, "name,N,X,D"),
+        (2, '"Say ""hi""",5,,'),
+        (3, "plain,3,0.30000000000000004,2024-02-01"),
+        (4, '"B, Inc",2,6.0,2024-01-01'),
+    ]
