@@ -52,3 +52,21 @@ def request_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "load_runs")
+
+
+# The warehouse's own tables: the four dimensions (in one table) and the facts.
+WAREHOUSE_TABLES = ["dimension_members", "stored_requests"]
+
+
+def create_tables(spark: SparkSession, folder: str) -> list[str]:
+    """Create the warehouse tables in ``folder`` where they do not exist yet.
+
+    Each missing table is written empty with its declared schema; an existing
+    table is left exactly as it is (write mode ``ignore``). Returns the paths.
+    """
+    paths = []
+    for name in WAREHOUSE_TABLES:
+        path = table_path(folder, name)
+        spark.createDataFrame([], _SCHEMAS[name]).write.mode("ignore").parquet(path)
+        paths.append(path)
+    return paths

@@ -169,3 +169,20 @@ def test_csv_lines_format(spark):
         (3, "plain,3,0.30000000000000004,2024-02-01"),
         (4, '"B, Inc",2,6.0,2024-01-01'),
     ]
+
+
+def test_empty_source(spark, scratch):
+    from caseflow.plans.warehouse import run_load
+    from caseflow.sources import tables
+    tables.create_tables(spark, scratch)
+    tables.create_tables(spark, scratch)   # a second call leaves the tables as they are
+    records = spark.createDataFrame([], REQUEST_RECORDS_SCHEMA)
+    fact = run_load(spark, tables.stored_requests(spark, scratch), tables.dimension_members(spark, scratch),
+                    records, scratch + "/next")
+    assert fact.count() == 0
+    members = tables.dimension_members(spark, scratch + "/next")
+    assert members.count() == 0
+    profile = time_series.weekday_profile(fact).collect()
+    assert len(profile) == 7 and all(r["requests"] is None and r["percentage"] is None for r in profile)
+    assert workload.agency_workload(fact, members).count() == 0
+    assert time_series.monthly_volume(fact).count() == 0
