@@ -89,7 +89,7 @@ def anomaly_days(stored: DataFrame, baseline_rows: int = 28, sigmas: float = 3.0
 
     The baseline is exactly the ``baseline_rows`` preceding rows of the daily
     series (the day itself excluded); days with fewer preceding rows are not
-    judged. The deviation is the population standard deviation.
+    flagged. The deviation is the population standard deviation.
     """
     before = _by_date(-baseline_rows, -1)
     return (daily_counts(stored)
