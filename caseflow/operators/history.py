@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions import keys
-from caseflow.operators.arrivals import VALUE_FIELDS, arrival_order, distinct_arrivals, with_keys
+from caseflow.operators.arrivals import VALUE_FIELDS, arrival_order, distinct_arrivals, source_window_count, with_keys
 from caseflow.schemas import ARRIVAL
 from caseflow.sources import tables
 from caseflow.sources.json_pages import decode_pages, page_sizes
@@ -101,6 +101,28 @@ def load_summary(records: DataFrame, pages: DataFrame) -> DataFrame:
                     F.coalesce("requests", F.lit(0)).cast("bigint").alias("requests")))
 
 
+def load_progress(records: DataFrame, pages: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per run: records fetched and skipped against the source's count estimate.
+
+    The estimate is what the source's count request answers for the run's
+    window (the run's records, decoded or landed as pages, created inside it); ``pct_of_estimate`` is the
+    share of that estimate the run fetched, null when the estimate is zero.
+    Runs without fetched records are listed with zeros.
+    """
+    summary = load_summary(records, pages).select("run_id", "fetched", "skipped")
+    fields = [*ARRIVAL, "created_date"]
+    received = records.select(*fields).unionByName(decode_pages(pages).select(*fields))
+    estimate = source_window_count(runs, received).select(
+        "run_id", F.col("records_in_window").alias("estimate"))
+    return (estimate.join(summary, "run_id", "full_outer")
+            .select("run_id",
+                    F.coalesce("fetched", F.lit(0)).cast("bigint").alias("fetched"),
+                    F.coalesce("skipped", F.lit(0)).cast("bigint").alias("skipped"),
+                    F.coalesce("estimate", F.lit(0)).cast("bigint").alias("estimate"))
+            .withColumn("pct_of_estimate",
+                        F.when(F.col("estimate") > 0, F.lit(100.0) * F.col("fetched") / F.col("estimate"))))
+
+
 def keyed_arrivals(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Distinct arrivals with a usable key, the key as ``unique_key`` BIGINT."""
     fields = None if columns is None else ["unique_key", *columns]
@@ -180,6 +202,11 @@ def load_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return load_summary(tables.request_records(spark, folder), tables.request_pages(spark, folder))
 
 
+def load_progress_job(spark: SparkSession, folder: str) -> DataFrame:
+    return load_progress(tables.request_records(spark, folder), tables.request_pages(spark, folder),
+                         tables.load_runs(spark, folder))
+
+
 def resend_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return resend_history(tables.request_records(spark, folder))
 
