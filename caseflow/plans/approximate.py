@@ -16,13 +16,13 @@ from caseflow.plans.requests import request_view
 from caseflow.sources import tables
 
 
-def approx_distinct_descriptors(stored: DataFrame, members: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_descriptors(stored: DataFrame, members: DataFrame, rsd: float = 0.01, unique: bool = False) -> DataFrame:
     """Estimated distinct descriptor names per complaint type.
 
     Both names are attached with size-planned (broadcast) joins; descriptor ids
     without a member give no name and are not counted.
     """
-    view = request_view(stored).select("unique_key", "complaint_type_id", "descriptor_id")
+    view = request_view(stored, unique=unique).select("unique_key", "complaint_type_id", "descriptor_id")
     named = attach_names(view, members, ["complaint_type", "descriptor"])
     return (named.where(F.col("complaint_type").isNotNull())
             .groupBy("complaint_type")
@@ -55,12 +55,12 @@ def approx_heavy_complaint_types(records: DataFrame, share: float = 0.01) -> Dat
             .select("complaint_type", F.col("est_count").cast("bigint").alias("est_count")))
 
 
-def approx_resolution_quantiles(stored: DataFrame, members: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_resolution_quantiles(stored: DataFrame, members: DataFrame, accuracy: int = 10000, unique: bool = False) -> DataFrame:
     """Median and 90th percentile of resolution hours per agency (estimated).
 
     With ``accuracy`` 10000 the rank error is at most 0.01% of the group size.
     """
-    view = (request_view(stored).where(F.col("resolution_us").isNotNull())
+    view = (request_view(stored, unique=unique).where(F.col("resolution_us").isNotNull())
             .select("agency_id", (F.col("resolution_us").cast("double") / F.lit(float(dates.MICROS_PER_HOUR)))
                     .alias("hours")))
     named = attach_names(view, members, ["agency"]).where(F.col("agency").isNotNull())

@@ -24,17 +24,17 @@ def star_denormalize(stored: DataFrame, members: DataFrame) -> DataFrame:
                         "incident_zip", "latitude", "longitude", *DIMENSIONS)
 
 
-def request_durations(stored: DataFrame) -> DataFrame:
+def request_durations(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Closure flag and signed resolution time in hours and days per request."""
-    return (request_view(stored)
+    return (request_view(stored, unique=unique)
             .select("unique_key", "is_closed",
                     hours("resolution_us").alias("resolution_hours"))
             .withColumn("resolution_days", F.col("resolution_hours") / F.lit(24.0)))
 
 
-def request_calendar_fields(stored: DataFrame) -> DataFrame:
+def request_calendar_fields(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Weekday, hour (UTC) and written date, month and month start per request."""
-    view = request_view(stored).where(F.col("created_us").isNotNull())
+    view = request_view(stored, unique=unique).where(F.col("created_us").isNotNull())
     utc_day = dates.utc_date(F.col("created_us"))
     return view.select(
         "unique_key",
@@ -58,20 +58,20 @@ def stored_date_audit(stored: DataFrame) -> DataFrame:
             .withColumn("readable", dates.readable_micros(F.col("value")).isNotNull()))
 
 
-def negative_duration_audit(stored: DataFrame, members: DataFrame) -> DataFrame:
+def negative_duration_audit(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Requests whose readable closing time precedes their creation time."""
-    view = request_view(stored).where(F.col("resolution_us") < 0)
+    view = request_view(stored, unique=unique).where(F.col("resolution_us") < 0)
     return (attach_names(view, members, ["agency"])
             .select("unique_key", "agency", "created_date", "closed_date",
                     hours("resolution_us").alias("resolution_hours")))
 
 
-def descriptor_top_per_type(stored: DataFrame, members: DataFrame, top: int = 3) -> DataFrame:
+def descriptor_top_per_type(stored: DataFrame, members: DataFrame, top: int = 3, unique: bool = False) -> DataFrame:
     """The ``top`` descriptors of each complaint type by request count.
 
     Ties are broken by descriptor name; the empty descriptor is a name.
     """
-    view = request_view(stored)
+    view = request_view(stored, unique=unique)
     per_id = view.groupBy("complaint_type_id", "descriptor_id").agg(F.count(F.lit(1)).alias("requests"))
     per_name = (attach_names(per_id, members, ["complaint_type", "descriptor"])
                 .where(F.col("complaint_type").isNotNull() & F.col("descriptor").isNotNull())

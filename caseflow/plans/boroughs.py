@@ -20,8 +20,8 @@ from caseflow.sources import tables
 UNSPECIFIED_BOROUGH = "Unspecified"
 
 
-def _borough_type_cells(stored: DataFrame, members: DataFrame) -> DataFrame:
-    view = request_view(stored)
+def _borough_type_cells(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
+    view = request_view(stored, unique=unique)
     by_ids = view.groupBy("borough_id", "complaint_type_id").agg(
         F.count(F.lit(1)).alias("request_count"), *duration_sums())
     named = attach_names(by_ids, members, ["borough", "complaint_type"])
@@ -34,18 +34,18 @@ def _borough_type_cells(stored: DataFrame, members: DataFrame) -> DataFrame:
                  F.sum("measured").alias("measured")))
 
 
-def borough_complaints(stored: DataFrame, members: DataFrame) -> DataFrame:
+def borough_complaints(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Requests and unrounded mean hours per (borough, complaint type).
 
     Null names and the borough ``Unspecified`` are left out; the mean is over
     requests with both dates readable, negative durations included.
     """
-    return (_borough_type_cells(stored, members)
+    return (_borough_type_cells(stored, members, unique=unique)
             .select("borough", "complaint_type", "request_count",
                     mean_hours("sum_us", "measured").alias("avg_resolution_hours")))
 
 
-def borough_top_complaints(stored: DataFrame, members: DataFrame, top: int = 3) -> DataFrame:
+def borough_top_complaints(stored: DataFrame, members: DataFrame, top: int = 3, unique: bool = False) -> DataFrame:
     """The ``top`` complaint types of each borough by request count.
 
     Ties are broken by complaint type name; Spark plans the rank filter as a
@@ -53,20 +53,20 @@ def borough_top_complaints(stored: DataFrame, members: DataFrame, top: int = 3)
     borough and task reach the final sort.
     """
     order = Window.partitionBy("borough").orderBy(F.desc("request_count"), F.asc("complaint_type"))
-    return (borough_complaints(stored, members)
+    return (borough_complaints(stored, members, unique=unique)
             .withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= top)
             .select("borough", F.col("rank").cast("int").alias("rank"), "complaint_type",
                     "request_count", "avg_resolution_hours"))
 
 
-def borough_summary(stored: DataFrame, members: DataFrame) -> DataFrame:
+def borough_summary(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Total requests and the mean of complaint-type means per borough.
 
     Each complaint type weighs the same whatever its volume; cells without a
     mean are skipped. Rounded to two places, halves to even.
     """
-    return (borough_complaints(stored, members)
+    return (borough_complaints(stored, members, unique=unique)
             .groupBy("borough")
             .agg(F.sum("request_count").cast("bigint").alias("total_requests"),
                  F.avg("avg_resolution_hours").alias("avg_resolution_hours"))
@@ -74,13 +74,13 @@ def borough_summary(stored: DataFrame, members: DataFrame) -> DataFrame:
                     round_half_even(F.col("avg_resolution_hours")).alias("avg_resolution_hours")))
 
 
-def borough_percent_share(stored: DataFrame, members: DataFrame) -> DataFrame:
+def borough_percent_share(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Each named borough's requests and percentage of all named requests.
 
     ``Unspecified`` counts as a borough here. The grand total is a window over
     the per-borough rows (one row per borough), not over requests.
     """
-    view = request_view(stored)
+    view = request_view(stored, unique=unique)
     per_id = view.groupBy("borough_id").agg(F.count(F.lit(1)).alias("requests"))
     per_name = (attach_names(per_id, members, ["borough"])
                 .where(F.col("borough").isNotNull())
@@ -90,13 +90,13 @@ def borough_percent_share(stored: DataFrame, members: DataFrame) -> DataFrame:
                            round_half_even(F.lit(100.0) * F.col("requests") / total).alias("pct"))
 
 
-def borough_daily_trend(stored: DataFrame, members: DataFrame, rows: int = 7) -> DataFrame:
+def borough_daily_trend(stored: DataFrame, members: DataFrame, rows: int = 7, unique: bool = False) -> DataFrame:
     """Daily counts per borough with a trailing mean over ``rows`` rows.
 
     Days without requests have no row, so the frame counts rows, not calendar
     days. The window is partitioned by borough over one row per day.
     """
-    view = request_view(stored).where(F.col("request_date").isNotNull())
+    view = request_view(stored, unique=unique).where(F.col("request_date").isNotNull())
     per_id = view.groupBy("borough_id", "request_date").agg(F.count(F.lit(1)).alias("daily_count"))
     per_name = (attach_names(per_id, members, ["borough"])
                 .where(F.col("borough").isNotNull() & (F.col("borough") != F.lit(UNSPECIFIED_BOROUGH)))
@@ -106,7 +106,7 @@ def borough_daily_trend(stored: DataFrame, members: DataFrame, rows: int = 7) ->
     return per_name.withColumn("ma_7", F.avg("daily_count").over(frame))
 
 
-def borough_weekday_profile(stored: DataFrame, members: DataFrame) -> DataFrame:
+def borough_weekday_profile(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Requests per borough and UTC weekday (Monday = 1), with the weekday's
     share of the borough's requests, for staffing by area.
 
@@ -114,7 +114,7 @@ def borough_weekday_profile(stored: DataFrame, members: DataFrame) -> DataFrame:
     comparisons; only requests with a readable creation time count. Shares are
     unrounded; weekdays without requests have no row.
     """
-    view = request_view(stored).where(F.col("created_us").isNotNull())
+    view = request_view(stored, unique=unique).where(F.col("created_us").isNotNull())
     day = calendar.weekday_number_from_monday(dates.utc_date(F.col("created_us")))
     per_id = view.groupBy("borough_id", day.alias("day_number")).agg(F.count(F.lit(1)).alias("requests"))
     per_name = (attach_names(per_id, members, ["borough"])
@@ -127,9 +127,9 @@ def borough_weekday_profile(stored: DataFrame, members: DataFrame) -> DataFrame:
                            "requests", (F.lit(100.0) * F.col("requests") / borough_total).alias("share_pct"))
 
 
-def coordinate_quality_summary(stored: DataFrame, members: DataFrame) -> DataFrame:
+def coordinate_quality_summary(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Per borough (null as its own row): requests carrying usable coordinates."""
-    view = request_view(stored)
+    view = request_view(stored, unique=unique)
     usable = (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
               & ~F.isnan("latitude") & ~F.isnan("longitude"))
     per_id = view.groupBy("borough_id").agg(F.count(F.lit(1)).alias("requests"),

@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 from caseflow.functions import dates
 
 
-def request_view(stored: DataFrame) -> DataFrame:
+def request_view(stored: DataFrame, unique: bool = False) -> DataFrame:
     """One row per request with typed times and calendar fields.
 
+    ``unique`` declares that ``stored`` already holds one row per key (as a
+    snapshot written by the load does; the load checks it before writing), so
+    the deduplicating shuffle is skipped.
+
     Adds ``created_us`` and ``closed_us`` (UTC epoch microseconds, null when
     unreadable), ``is_closed`` (closed text present, readable or not),
     ``resolution_us`` (exact signed microseconds, null unless both readable),
     ``request_date`` and ``year_month`` (written date, no offset shift).
     """
-    return (stored
+    view = (stored
             .withColumns({
                 "created_us": dates.readable_micros(F.col("created_date")),
                 "closed_us": dates.readable_micros(F.col("closed_date")),
@@ -33,8 +37,8 @@ def request_view(stored: DataFrame) -> DataFrame:
             .withColumns({
                 "resolution_us": F.col("closed_us") - F.col("created_us"),
                 "year_month": F.when(F.col("request_date").isNotNull(), F.substring("created_date", 1, 7)),
-            })
-            .dropDuplicates(["unique_key"]))
+            }))
+    return view if unique else view.dropDuplicates(["unique_key"])
 
 
 def hours(col: str) -> Column:

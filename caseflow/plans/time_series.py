@@ -22,9 +22,9 @@ from caseflow.plans.requests import request_view
 from caseflow.sources import tables
 
 
-def daily_counts(stored: DataFrame) -> DataFrame:
+def daily_counts(stored: DataFrame, unique: bool = False) -> DataFrame:
     """``request_date, daily_count`` for dates with at least one request."""
-    return (request_view(stored)
+    return (request_view(stored, unique=unique)
             .where(F.col("request_date").isNotNull())
             .groupBy("request_date")
             .agg(F.count(F.lit(1)).alias("daily_count")))
@@ -34,18 +34,18 @@ def _by_date(rows_before: int, rows_after: int = 0):
     return Window.orderBy("request_date").rowsBetween(rows_before, rows_after)
 
 
-def daily_trend(stored: DataFrame, short_rows: int = 7, long_rows: int = 30) -> DataFrame:
+def daily_trend(stored: DataFrame, short_rows: int = 7, long_rows: int = 30, unique: bool = False) -> DataFrame:
     """Daily counts with trailing means over 7 and 30 rows (not calendar days)."""
-    return (daily_counts(stored)
+    return (daily_counts(stored, unique=unique)
             .select("request_date", "daily_count",
                     F.date_format("request_date", "yyyy-MM").alias("year_month"),
                     F.avg("daily_count").over(_by_date(-(short_rows - 1))).alias("ma_7"),
                     F.avg("daily_count").over(_by_date(-(long_rows - 1))).alias("ma_30")))
 
 
-def monthly_volume(stored: DataFrame) -> DataFrame:
+def monthly_volume(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Total requests per month with data, with the month's first day."""
-    return (daily_counts(stored)
+    return (daily_counts(stored, unique=unique)
             .groupBy(F.date_format("request_date", "yyyy-MM").alias("month"))
             .agg(F.sum("daily_count").cast("bigint").alias("total_requests"))
             .withColumn("month_date", F.to_date(F.concat(F.col("month"), F.lit("-01")))))
@@ -68,23 +68,23 @@ def month_over_month_change(stored: DataFrame) -> DataFrame:
                         F.lit(100.0) * (F.col("total_requests") - F.col("prev_total")) / F.col("prev_total")))
 
 
-def month_of_year_profile(stored: DataFrame) -> DataFrame:
+def month_of_year_profile(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Requests per calendar month pooled over years, and the mean per year."""
-    return (daily_counts(stored)
+    return (daily_counts(stored, unique=unique)
             .groupBy(F.month("request_date").cast("int").alias("month_number"))
             .agg(F.sum("daily_count").cast("bigint").alias("total_requests"),
                  F.countDistinct(F.year("request_date")).cast("bigint").alias("years"))
             .withColumn("mean_per_year", F.col("total_requests") / F.col("years")))
 
 
-def cumulative_daily_requests(stored: DataFrame) -> DataFrame:
+def cumulative_daily_requests(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Daily counts with the running total over this and all earlier dates."""
     running = Window.orderBy("request_date").rowsBetween(Window.unboundedPreceding, 0)
-    return (daily_counts(stored)
+    return (daily_counts(stored, unique=unique)
             .withColumn("running_total", F.sum("daily_count").over(running).cast("bigint")))
 
 
-def anomaly_days(stored: DataFrame, baseline_rows: int = 28, sigmas: float = 3.0) -> DataFrame:
+def anomaly_days(stored: DataFrame, baseline_rows: int = 28, sigmas: float = 3.0, unique: bool = False) -> DataFrame:
     """Days whose count exceeds mean + ``sigmas`` x sd of the preceding rows.
 
     The baseline is exactly the ``baseline_rows`` preceding rows of the daily
@@ -92,7 +92,7 @@ def anomaly_days(stored: DataFrame, baseline_rows: int = 28, sigmas: float = 3.0
     flagged. The deviation is the population standard deviation.
     """
     before = _by_date(-baseline_rows, -1)
-    return (daily_counts(stored)
+    return (daily_counts(stored, unique=unique)
             .select("request_date", "daily_count",
                     F.row_number().over(Window.orderBy("request_date")).alias("row_number"),
                     F.avg("daily_count").over(before).alias("baseline_mean"),
@@ -102,8 +102,8 @@ def anomaly_days(stored: DataFrame, baseline_rows: int = 28, sigmas: float = 3.0
             .drop("row_number"))
 
 
-def _readable_creations(stored: DataFrame) -> DataFrame:
-    return request_view(stored).where(F.col("created_us").isNotNull())
+def _readable_creations(stored: DataFrame, unique: bool = False) -> DataFrame:
+    return request_view(stored, unique=unique).where(F.col("created_us").isNotNull())
 
 
 def _weekday_from_monday() -> Column:
@@ -114,14 +114,14 @@ def _weekday_names(number: Column) -> Column:
     return F.element_at(F.array(*[F.lit(n) for n in calendar.WEEKDAY_NAMES_FROM_MONDAY]), number)
 
 
-def weekday_profile(stored: DataFrame) -> DataFrame:
+def weekday_profile(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Seven rows, Monday to Sunday: requests (null when none) and share.
 
     The seven days come from a seven-row range left-joined to the counts, so a
     day without requests keeps its row with nulls rather than zeros.
     """
     days = stored.sparkSession.range(1, 8).select(F.col("id").cast("int").alias("day_number"))
-    counts = (_readable_creations(stored)
+    counts = (_readable_creations(stored, unique=unique)
               .groupBy(_weekday_from_monday().alias("day_number"))
               .agg(F.count(F.lit(1)).alias("requests")))
     total = F.sum("requests").over(Window.partitionBy())
@@ -130,25 +130,25 @@ def weekday_profile(stored: DataFrame) -> DataFrame:
                     round_half_even(F.lit(100.0) * F.col("requests") / total).alias("percentage")))
 
 
-def hourly_profile(stored: DataFrame) -> DataFrame:
+def hourly_profile(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Requests by UTC hour of creation, hours with requests only."""
-    return (_readable_creations(stored)
+    return (_readable_creations(stored, unique=unique)
             .groupBy(dates.utc_hour(F.col("created_us")).alias("hour_of_day"))
             .agg(F.count(F.lit(1)).alias("requests")))
 
 
-def weekday_hour_matrix(stored: DataFrame) -> DataFrame:
+def weekday_hour_matrix(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Requests per (weekday, hour) cell with requests; Monday is day 1."""
-    counts = (_readable_creations(stored)
+    counts = (_readable_creations(stored, unique=unique)
               .groupBy(_weekday_from_monday().alias("day_number"),
                        dates.utc_hour(F.col("created_us")).alias("hour_of_day"))
               .agg(F.count(F.lit(1)).alias("requests")))
     return counts.select("day_number", _weekday_names(F.col("day_number")).alias("day"), "hour_of_day", "requests")
 
 
-def complaint_type_monthly_trend(stored: DataFrame, members: DataFrame) -> DataFrame:
+def complaint_type_monthly_trend(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Monthly requests per complaint type and its share of the month's typed requests."""
-    view = request_view(stored).where(F.col("year_month").isNotNull())
+    view = request_view(stored, unique=unique).where(F.col("year_month").isNotNull())
     per_id = view.groupBy("complaint_type_id", "year_month").agg(F.count(F.lit(1)).alias("requests"))
     per_name = (attach_names(per_id, members, ["complaint_type"])
                 .where(F.col("complaint_type").isNotNull())

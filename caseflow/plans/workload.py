@@ -28,7 +28,7 @@ def _by_name(view: DataFrame, members: DataFrame, dims: list[str], extra_keys: l
     return attach_names(grouped, members, dims).drop(*ids)
 
 
-def agency_workload(stored: DataFrame, members: DataFrame, top: int = 15) -> DataFrame:
+def agency_workload(stored: DataFrame, members: DataFrame, top: int = 15, unique: bool = False) -> DataFrame:
     """The ``top`` busiest agencies with closures, closure rate and mean hours.
 
     Closed means ``closed_date`` is present, readable or not; the mean covers
@@ -36,7 +36,7 @@ def agency_workload(stored: DataFrame, members: DataFrame, top: int = 15) -> Dat
     mean are rounded to two places, halves away from zero. Ties in the request
     count are broken by agency name.
     """
-    view = request_view(stored)
+    view = request_view(stored, unique=unique)
     cells = _by_name(view, members, ["agency"], [], [
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(F.col("is_closed")).alias("closed_requests"),
@@ -62,7 +62,7 @@ def agency_workload(stored: DataFrame, members: DataFrame, top: int = 15) -> Dat
 
 
 def resolution_difficulty(stored: DataFrame, members: DataFrame, min_closed: int = 100,
-                          top: int = 15) -> DataFrame:
+                          top: int = 15, unique: bool = False) -> DataFrame:
     """The ``top`` complaint types with the longest mean resolution, in days.
 
     Only closed requests (closed text present) with a named complaint type
@@ -71,7 +71,7 @@ def resolution_difficulty(stored: DataFrame, members: DataFrame, min_closed: int
     places (halves away from zero); ordering uses the rounded mean, nulls last,
     then the name.
     """
-    view = request_view(stored).where(F.col("is_closed"))
+    view = request_view(stored, unique=unique).where(F.col("is_closed"))
     cells = _by_name(view, members, ["complaint_type"], [], [
         F.count(F.lit(1)).alias("total_requests"),
         *duration_sums(),
@@ -99,9 +99,9 @@ def resolution_difficulty(stored: DataFrame, members: DataFrame, min_closed: int
             .limit(top))
 
 
-def agency_complaint_matrix(stored: DataFrame, members: DataFrame) -> DataFrame:
+def agency_complaint_matrix(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Requests and closures for every named (agency, complaint type) pair."""
-    view = request_view(stored)
+    view = request_view(stored, unique=unique)
     cells = _by_name(view, members, ["agency", "complaint_type"], [], [
         F.count(F.lit(1)).alias("requests"),
         F.count_if(F.col("is_closed")).alias("closed_requests"),
@@ -112,9 +112,9 @@ def agency_complaint_matrix(stored: DataFrame, members: DataFrame) -> DataFrame:
                  F.sum("closed_requests").cast("bigint").alias("closed_requests")))
 
 
-def agency_monthly_workload(stored: DataFrame, members: DataFrame) -> DataFrame:
+def agency_monthly_workload(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Monthly volume, closures, closure percentage and mean hours per agency."""
-    view = request_view(stored).where(F.col("year_month").isNotNull())
+    view = request_view(stored, unique=unique).where(F.col("year_month").isNotNull())
     cells = _by_name(view, members, ["agency"], ["year_month"], [
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(F.col("is_closed")).alias("closed_requests"),
@@ -133,9 +133,9 @@ def agency_monthly_workload(stored: DataFrame, members: DataFrame) -> DataFrame:
                     mean_hours("sum_us", "measured").alias("avg_resolution_hours")))
 
 
-def agency_resolution_trend(stored: DataFrame, members: DataFrame) -> DataFrame:
+def agency_resolution_trend(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Per agency and month: measured requests and mean, least, greatest hours."""
-    view = (request_view(stored)
+    view = (request_view(stored, unique=unique)
             .where(F.col("year_month").isNotNull() & F.col("resolution_us").isNotNull()))
     cells = _by_name(view, members, ["agency"], ["year_month"], [
         *duration_sums(),
@@ -155,9 +155,9 @@ def agency_resolution_trend(stored: DataFrame, members: DataFrame) -> DataFrame:
                     hours("max_us").alias("max_resolution_hours")))
 
 
-def resolution_within_hours(stored: DataFrame, members: DataFrame, within_hours: float = 24) -> DataFrame:
+def resolution_within_hours(stored: DataFrame, members: DataFrame, within_hours: float = 24, unique: bool = False) -> DataFrame:
     """Per complaint type: measurable closures and the share within ``within_hours``."""
-    view = request_view(stored).where(F.col("resolution_us").isNotNull())
+    view = request_view(stored, unique=unique).where(F.col("resolution_us").isNotNull())
     limit_us = F.lit(float(within_hours) * dates.MICROS_PER_HOUR)
     cells = _by_name(view, members, ["complaint_type"], [], [
         F.count(F.lit(1)).alias("measured"),
@@ -170,10 +170,10 @@ def resolution_within_hours(stored: DataFrame, members: DataFrame, within_hours:
             .withColumn("within_pct", F.lit(100.0) * F.col("within") / F.col("measured")))
 
 
-def zip_workload(stored: DataFrame) -> DataFrame:
+def zip_workload(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Requests, closures and mean hours per five-digit incident ZIP code."""
     zip5 = F.substring("incident_zip", 1, 5)
-    view = (request_view(stored)
+    view = (request_view(stored, unique=unique)
             .withColumn("zip5", F.when(zip5.rlike("^[0-9]{5}$"), zip5))
             .where(F.col("zip5").isNotNull()))
     return (view.groupBy("zip5")
@@ -201,13 +201,13 @@ def _as_of_micros(stored: DataFrame, as_of: datetime | None) -> Column:
 
 
 def open_backlog_by_agency(stored: DataFrame, members: DataFrame,
-                           as_of: datetime | None = None) -> DataFrame:
+                           as_of: datetime | None = None, unique: bool = False) -> DataFrame:
     """Open requests per agency (null agency kept), oldest creation, mean age.
 
     ``as_of`` (UTC wall clock) defaults to the latest readable creation time;
     only that scalar is computed ahead of the report.
     """
-    view = request_view(stored).where(~F.col("is_closed"))
+    view = request_view(stored, unique=unique).where(~F.col("is_closed"))
     aged = view.withColumn("age_us", _as_of_micros(stored, as_of) - F.col("created_us"))
     cells = _by_name(aged, members, ["agency"], [], [
         F.count(F.lit(1)).alias("open_requests"),
@@ -230,9 +230,9 @@ OLDEST_BAND = ">=90d"
 
 
 def open_request_aging(stored: DataFrame, members: DataFrame,
-                       as_of: datetime | None = None) -> DataFrame:
+                       as_of: datetime | None = None, unique: bool = False) -> DataFrame:
     """Open requests per agency and age band (``<1d`` ... ``>=90d``)."""
-    view = request_view(stored).where(~F.col("is_closed") & F.col("created_us").isNotNull())
+    view = request_view(stored, unique=unique).where(~F.col("is_closed") & F.col("created_us").isNotNull())
     age_us = _as_of_micros(stored, as_of) - F.col("created_us")
     band = F.lit(OLDEST_BAND)
     for upper, label in reversed(AGE_BANDS):

@@ -68,3 +68,21 @@ def test_load_encodes_with_broadcast_dimensions(spark, folder):
                      tables.request_records(spark, folder))
     plan.batch.collect()
     assert plan_text(plan.batch).count("BroadcastHashJoin") >= 4
+
+
+def test_unique_snapshot_skips_the_dedup_shuffle(spark, folder, tmp_path):
+    from caseflow.plans.warehouse import run_load
+    from tests.compare import assert_same_rows
+    target = str(tmp_path / "warehouse")
+    fact = run_load(spark, tables.stored_requests(spark, folder), tables.dimension_members(spark, folder),
+                    tables.request_records(spark, folder), target)
+    members = tables.dimension_members(spark, target)
+    for report in (workload.agency_workload, boroughs.borough_complaints):
+        checked = report(fact, members)
+        trusted = report(fact, members, unique=True)
+        assert_same_rows(trusted.collect(), checked.collect())
+        shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+                    for df in (checked, trusted)]
+        assert shuffles[1] < shuffles[0]
+    daily = time_series.daily_trend(fact, unique=True)
+    assert_same_rows(daily.collect(), time_series.daily_trend(fact).collect())
