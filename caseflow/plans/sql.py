@@ -42,6 +42,7 @@ def run_sql(spark: SparkSession, statement: str, params: Sequence | None = None)
 
 def parameterized_sql(stored: DataFrame, members: DataFrame, statement: str = AGENCY_REQUESTS_SINCE,
                       params: Sequence | None = ("2025-03-01",)) -> DataFrame:
+    """Run a caller's statement with positional parameters over the warehouse views."""
     register_warehouse_views(stored, members)
     return run_sql(stored.sparkSession, statement, params)
 
