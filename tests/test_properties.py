@@ -100,3 +100,15 @@ def test_key_rule_matches_plain_python(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "k string")
     got = [r[0] for r in df.select(keys.usable_key(F.col("k"))).collect()]
     assert got == [python_key(v) for v in values]
+
+
+def test_command_line_load_and_report(spark, small, tmp_path):
+    from caseflow.__main__ import main
+    target = str(tmp_path / "warehouse")
+    out = str(tmp_path / "report")
+    assert main(["load", small, target], spark=spark) == 0
+    assert main(["report", "agency_workload", target, "--unique", "--out", out], spark=spark) == 0
+    written = spark.read.parquet(out).collect()
+    expected = workload.agency_workload(tables.stored_requests(spark, target),
+                                        tables.dimension_members(spark, target)).collect()
+    assert_same_rows(written, expected)
