@@ -112,3 +112,37 @@ def test_command_line_load_and_report(spark, small, tmp_path):
     expected = workload.agency_workload(tables.stored_requests(spark, target),
                                         tables.dimension_members(spark, target)).collect()
     assert_same_rows(written, expected)
+
+
+def test_sketch_estimates_within_bounds(spark, data_root):
+    import math
+
+    from caseflow.functions import dates
+    from caseflow.operators.lookup import attach_names
+    from caseflow.plans import approximate
+    from caseflow.plans.requests import request_view
+    folder = os.path.join(data_root, "sf0.01")
+    stored, members = tables.stored_requests(spark, folder), tables.dimension_members(spark, folder)
+    records = tables.request_records(spark, folder)
+
+    estimated = {r[0]: r[1] for r in approximate.approx_distinct_descriptors(stored, members).collect()}
+    named = attach_names(request_view(stored), members, ["complaint_type", "descriptor"])
+    exact = {r[0]: r[1] for r in named.where(F.col("complaint_type").isNotNull()).groupBy("complaint_type")
+             .agg(F.countDistinct("descriptor")).collect()}
+    assert estimated.keys() == exact.keys()
+    assert all(abs(estimated[k] - v) <= math.ceil(0.05 * v) for k, v in exact.items())
+
+    per_month = {r[0]: r[1] for r in approximate.approx_distinct_requests_per_month(records).collect()}
+    usable = records.select(keys.usable_key(F.col("unique_key")).alias("k"),
+                            dates.year_month(F.col("created_date")).alias("m"))
+    exact_months = {r[0]: r[1] for r in usable.where(F.col("k").isNotNull() & F.col("m").isNotNull())
+                    .groupBy("m").agg(F.countDistinct("k")).collect()}
+    assert per_month.keys() == exact_months.keys()
+    assert all(abs(per_month[m] - v) <= 0.02 * v for m, v in exact_months.items())
+
+    heavy = {r[0]: r[1] for r in approximate.approx_heavy_complaint_types(records).collect()}
+    counts = {r[0]: r[1] for r in records.where(F.col("complaint_type").isNotNull())
+              .groupBy("complaint_type").count().collect()}
+    n = sum(counts.values())
+    assert {t for t, c in counts.items() if c >= 0.01 * n} <= heavy.keys()
+    assert all(counts[t] >= 0.009 * n and abs(heavy[t] - counts[t]) <= 0.001 * n for t in heavy)
