@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -81,6 +83,33 @@ def materialize(df):
         df.unpersist()
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``caseflow`` importable by Python workers (``addPyFile`` of a zip).
+
+    Jobs whose Python code runs on executors (the paged data source, the name
+    normalisation UDF) need the package there. It is zipped once per
+    application into a staging file that Spark itself serves to every
+    executor; with ``--py-files`` on spark-submit this is already done.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="caseflow-package-")
+    archive = os.path.join(staging, "caseflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    out.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python code can inspect a local folder."""
     if path.startswith("file:"):
@@ -90,4 +119,5 @@ def local_path(path: str) -> str:
     return path
 
 
-__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "run_folder", "materialize", "local_path"]
+__all__ = ["DEFAULT_CONF", "build_session", "checkpoint_root", "run_folder", "materialize", "ship_package",
+           "local_path"]

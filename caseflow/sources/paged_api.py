@@ -34,6 +34,7 @@ import urllib.request
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from caseflow.schemas import RECORD_FIELDS
+from caseflow.session import ship_package
 
 SCHEMA_DDL = "page BIGINT, position INT, " + ", ".join(f"{f} STRING" for f in RECORD_FIELDS)
 
@@ -143,6 +144,7 @@ class PagedRequestSource(DataSource):
 
 def read_paged_requests(spark, url: str, start: str, end: str, **options):
     """Read the window's records from the service as a DataFrame."""
+    ship_package(spark)
     spark.dataSource.register(PagedRequestSource)
     reader = spark.read.format("paged_requests").option("url", url).option("start", start).option("end", end)
     for key, value in options.items():
