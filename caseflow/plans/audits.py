@@ -17,8 +17,10 @@ def star_denormalize(stored: DataFrame, members: DataFrame) -> DataFrame:
 
     The fact side joins four dimension tables; each is small and planned as a
     broadcast hash join, so the request rows are not shuffled for the lookups.
+    Copies of a row are identical, so they collapse with ``distinct`` (a hash
+    aggregate on the whole row).
     """
-    view = stored.dropDuplicates(["unique_key"])
+    view = stored.distinct()
     named = attach_names(view, members, DIMENSIONS)
     return named.select("unique_key", "created_date", "closed_date", "resolution_description",
                         "incident_zip", "latitude", "longitude", *DIMENSIONS)
@@ -49,7 +51,7 @@ def request_calendar_fields(stored: DataFrame, unique: bool = False) -> DataFram
 
 def stored_date_audit(stored: DataFrame) -> DataFrame:
     """Stored date values not in the canonical form, and whether they read."""
-    view = stored.select("unique_key", "created_date", "closed_date").dropDuplicates(["unique_key"])
+    view = stored.select("unique_key", "created_date", "closed_date").distinct()
     cells = view.select("unique_key", F.explode(F.array(
         F.struct(F.lit("created_date").alias("column_name"), F.col("created_date").alias("value")),
         F.struct(F.lit("closed_date").alias("column_name"), F.col("closed_date").alias("value")),
