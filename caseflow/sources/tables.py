@@ -26,12 +26,15 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder`` with its declared schema."""
-    reader = spark.read
+    """Read table ``name`` from ``folder`` with its declared schema.
+
+    Only the declared columns are returned: a snapshot partitioned by key
+    range (written by stream compaction) reads like any other.
+    """
     schema = _SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(folder, name))
+    if schema is None:
+        return spark.read.parquet(table_path(folder, name))
+    return spark.read.schema(schema).parquet(table_path(folder, name)).select(*schema.fieldNames())
 
 
 def stored_requests(spark: SparkSession, folder: str) -> DataFrame:
