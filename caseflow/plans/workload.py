@@ -170,6 +170,28 @@ def resolution_within_hours(stored: DataFrame, members: DataFrame, within_hours:
             .withColumn("within_pct", F.lit(100.0) * F.col("within") / F.col("measured")))
 
 
+def agency_sla_breaches(stored: DataFrame, members: DataFrame, target_hours: float = 72,
+                        unique: bool = False) -> DataFrame:
+    """Per agency and creation month: measurable closures and those that took
+    longer than ``target_hours`` (a service-level target), with their share.
+
+    Only requests with both dates readable count (negative durations are
+    within target); null agencies and unreadable creation dates are left out.
+    """
+    view = (request_view(stored, unique=unique)
+            .where(F.col("year_month").isNotNull() & F.col("resolution_us").isNotNull()))
+    limit_us = F.lit(float(target_hours) * dates.MICROS_PER_HOUR)
+    cells = _by_name(view, members, ["agency"], ["year_month"], [
+        F.count(F.lit(1)).alias("measured"),
+        F.count_if(F.col("resolution_us") > limit_us).alias("breaches"),
+    ])
+    return (cells.where(F.col("agency").isNotNull())
+            .groupBy("agency", "year_month")
+            .agg(F.sum("measured").cast("bigint").alias("measured"),
+                 F.sum("breaches").cast("bigint").alias("breaches"))
+            .withColumn("breach_pct", F.lit(100.0) * F.col("breaches") / F.col("measured")))
+
+
 def zip_workload(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Requests, closures and mean hours per five-digit incident ZIP code."""
     zip5 = F.substring("incident_zip", 1, 5)
@@ -267,6 +289,10 @@ def resolution_within_hours_job(spark: SparkSession, folder: str) -> DataFrame:
     return resolution_within_hours(tables.stored_requests(spark, folder), tables.dimension_members(spark, folder))
 
 
+def agency_sla_breaches_job(spark: SparkSession, folder: str) -> DataFrame:
+    return agency_sla_breaches(tables.stored_requests(spark, folder), tables.dimension_members(spark, folder))
+
+
 def zip_workload_job(spark: SparkSession, folder: str) -> DataFrame:
     return zip_workload(tables.stored_requests(spark, folder))
 
