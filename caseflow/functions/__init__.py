@@ -1,0 +1 @@
+"""Column expressions: key casts, date parsing and normalisation, coordinates, calendar, rounding."""

@@ -1,0 +1 @@
+"""Reports and whole jobs over the warehouse tables."""

@@ -1,0 +1 @@
+"""Readers: warehouse tables with explicit schemas, landed JSON pages, the paged HTTP service."""

@@ -1,0 +1 @@
+"""Landed-page streams: raw landing and the incremental warehouse load."""
