@@ -4,17 +4,20 @@ Two documents link when the Jaccard similarity of their sets of word n-grams
 reaches a threshold. No link between different texts is missed:
 
 1. Documents with equal sets become one class, so copies cost nothing further.
-2. All sets use one global order, rare n-grams first. Two similar sets share an
-   n-gram within the first few of both (the prefix filter), so classes are
-   grouped by a chain of shared prefix n-grams, in shuffles of small rows.
-3. Each group's texts go, once, to a task that stores their sets in a prefix
+2. All sets use one global order, frequent n-grams last. Similar sets share some
+   of their first n-grams in this order, and more of them the further one looks
+   (the prefix filter). A class that shares too few of them with all others
+   together has no partner and is done.
+3. The rest are grouped by chains of a shared early n-gram and a similar size.
+4. Each group's texts go, once, to a task that stores their sets in a prefix
    tree and walks it per set. Groups too large for a task are dealt into parts,
    and each pair of parts gets a task.
-4. The links found, at most one per class and task, are joined to components.
+5. The links found, at most one per class and task, are joined to components.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,11 +59,13 @@ def frequent_ngrams(docs: DataFrame, size: int, share: float) -> tuple[np.ndarra
     return (np.array([r[0] for r in rows], np.int64).view(np.uint64), np.array([r[1] for r in rows], np.int64))
 
 
-def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001) -> DataFrame:
+def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001, spare: float = 0.1) -> DataFrame:
     """Per document: its number of n-grams, a 128-bit digest of the set and its prefix.
 
-    The prefix holds the first n-grams in the global order, just enough that
-    any two sets with ``percent`` similarity have one in common.
+    The prefix holds the first n-grams in the global order: just enough that
+    any two sets with ``percent`` similarity have one in common, and then
+    ``spare`` of the set's size more. Of this longer prefix, a set shares at
+    least ``needed`` n-grams with any similar set.
     """
     common, held = frequent_ngrams(docs, size, share)
     order = np.lexsort((common, held))
@@ -68,7 +73,7 @@ def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001) -
     rank[order] = np.arange(len(common))
 
     def prefix(found: np.ndarray) -> np.ndarray:
-        wanted = len(found) - -(-percent * len(found) // 100) + 1 if len(found) else 0
+        wanted = len(found) - -(-percent * len(found) // 100) + max(1, math.ceil(spare * len(found))) if len(found) else 0
         if not len(common):
             return found[:wanted]
         place = np.minimum(np.searchsorted(common, found), len(common) - 1)
@@ -92,8 +97,27 @@ def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001) -
                  pa.array(np.array(others, np.uint64).view(np.int64)), pa.ListArray.from_arrays(bounds, flat)],
                 ["doc_id", "n_shingles", "digest", "second_digest", "prefix"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+    sets = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         describe, "doc_id long, n_shingles long, digest long, second_digest long, prefix array<long>")
+    # the partner may be the smaller set, whose own longer prefix ends earlier
+    return sets.withColumn("needed", F.greatest(F.lit(1), F.floor(F.lit(spare * percent / 100) * F.col("n_shingles"))))
+
+
+def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """Components that any two similar sets share, from prefixes alone; others are left out."""
+    early = sets.select("doc_id", "needed", F.explode("prefix").alias("ngram"))
+    shared = early.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("ngram")
+    able = (early.join(shared, "ngram").groupBy("doc_id", "needed").agg(F.count(F.lit(1)).alias("found"))
+            .where("found >= needed").select("doc_id"))
+    # similar sets fall into the same class of sizes or into neighbouring ones
+    band = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent)))
+    first = F.expr(f"slice(prefix, 1, cast(n_shingles - ceil({percent} * n_shingles / 100D) + 1 as int))")
+    postings = materialize(sets.join(able, "doc_id", "left_semi").select("doc_id", band.alias("band"), first.alias("prefix")))
+    postings = (postings.select("doc_id", "band", F.explode("prefix").alias("ngram"))
+                .select("doc_id", "ngram", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
+    centres = (postings.groupBy("ngram", "band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
+               .where("centre != last").drop("last"))
+    return connected_components(postings.join(centres, ["ngram", "band"]), "doc_id", "centre")
 
 
 def _links(docs: DataFrame, units: DataFrame, size: int, percent: int) -> DataFrame:
@@ -130,10 +154,7 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85, task_ngra
     classes = (ids.where("held.n_shingles > 0 and doc_id is not null").groupBy("held")
                .agg(F.min("doc_id").alias("class_id")))
     leaders = classes.select(F.col("class_id").alias("doc_id"), "held.*")
-    postings = (sets.join(leaders, leaders.columns, "left_semi").select("doc_id", F.explode("prefix").alias("ngram")))
-    centres = (postings.groupBy("ngram").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-               .where("centre != last").select("ngram", "centre"))
-    groups = connected_components(postings.join(centres, "ngram"), "doc_id", "centre")
+    groups = _candidate_groups(sets.join(leaders, leaders.columns, "left_semi"), percent)
 
     members = groups.withColumnRenamed("node", "doc_id").join(leaders.drop("second_digest"), "doc_id")
     parts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / task_ngrams).cast("int").alias("parts"))
