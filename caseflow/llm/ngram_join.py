@@ -59,7 +59,7 @@ def frequent_ngrams(docs: DataFrame, size: int, share: float) -> tuple[np.ndarra
     return (np.array([r[0] for r in rows], np.int64).view(np.uint64), np.array([r[1] for r in rows], np.int64))
 
 
-def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001, spare: float = 0.1) -> DataFrame:
+def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001, spare: float = 0.05) -> DataFrame:
     """Per document: its number of n-grams, a 128-bit digest of the set and its prefix.
 
     The prefix holds the first n-grams in the global order: just enough that
@@ -105,14 +105,14 @@ def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001, s
 
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Components that any two similar sets share, from prefixes alone; others are left out."""
-    early = sets.select("doc_id", "needed", F.explode("prefix").alias("ngram"))
+    early = sets.select("doc_id", F.explode("prefix").alias("ngram"))
     shared = early.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("ngram")
-    able = (early.join(shared, "ngram").groupBy("doc_id", "needed").agg(F.count(F.lit(1)).alias("found"))
-            .where("found >= needed").select("doc_id"))
+    able = early.join(shared, "ngram", "left_semi").groupBy("doc_id").agg(F.count(F.lit(1)).alias("found"))
     # similar sets fall into the same class of sizes or into neighbouring ones
     band = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent)))
     first = F.expr(f"slice(prefix, 1, cast(n_shingles - ceil({percent} * n_shingles / 100D) + 1 as int))")
-    postings = materialize(sets.join(able, "doc_id", "left_semi").select("doc_id", band.alias("band"), first.alias("prefix")))
+    postings = materialize(sets.join(able, "doc_id").where("found >= needed")
+                           .select("doc_id", band.alias("band"), first.alias("prefix")))
     postings = (postings.select("doc_id", "band", F.explode("prefix").alias("ngram"))
                 .select("doc_id", "ngram", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
     centres = (postings.groupBy("ngram", "band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
