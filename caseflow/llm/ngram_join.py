@@ -59,7 +59,7 @@ def frequent_ngrams(docs: DataFrame, size: int, share: float) -> tuple[np.ndarra
     return (np.array([r[0] for r in rows], np.int64).view(np.uint64), np.array([r[1] for r in rows], np.int64))
 
 
-def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.001, spare: float = 0.05) -> DataFrame:
+def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.0001, spare: float = 0.05) -> DataFrame:
     """Per document: its number of n-grams, a 128-bit digest of the set and its prefix.
 
     The prefix holds the first n-grams in the global order: just enough that
