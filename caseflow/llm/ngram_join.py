@@ -4,11 +4,12 @@ Two documents link when the Jaccard similarity of their sets of word n-grams
 reaches a threshold. No link between different texts is missed:
 
 1. Documents with equal sets become one class, so copies cost nothing further.
-2. All sets use one global order, frequent n-grams last. Similar sets share some
-   of their first n-grams in this order, and more of them the further one looks
-   (the prefix filter). A class that shares too few of them with all others
-   together has no partner and is done.
-3. The rest are grouped by chains of a shared early n-gram and a similar size.
+2. All sets use one global order. Similar sets share some of their first n-grams
+   in it, and more of them the further one looks (the prefix filter). A class
+   that shares too few of them with all others together has no partner.
+3. Of the shared early n-grams, each class may leave out the most frequent ones,
+   as many as it must share but one. Chains of those left and a similar size
+   group the classes, so a passage that many documents quote joins few of them.
 4. Each group's texts go, once, to a task that stores their sets in a prefix
    tree and walks it per set. Groups too large for a task are dealt into parts,
    and each pair of parts gets a task.
@@ -37,50 +38,16 @@ def _sets(texts: pa.ChunkedArray | pa.Array, size: int) -> Iterator[np.ndarray]:
         yield from shingles(*word_hashes(data, bounds, WHITE_SPACE), size)
 
 
-def frequent_ngrams(docs: DataFrame, size: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """N-grams that at least ``share`` of all documents hold, and in about how many.
-
-    An n-gram this frequent is so in some batch of rows, so batches report only
-    what passes the share there. Counts may fall short, which is harmless: they
-    only order n-grams. At most (mean set size / share) n-grams come back.
-    """
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(_sets(batch.column(0), size))
-            found, held = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            often = held >= max(2, share * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)),
-                                              pa.array(held[often].astype(np.int64))], ["ngram", "documents"])
-
-    rows = (docs.select("text").mapInArrow(counts, "ngram long, documents long").groupBy("ngram")
-            .agg(F.sum("documents").alias("documents")).where(F.col("documents") >= max(2, share * docs.count()))
-            .collect())
-    rows.sort()
-    return (np.array([r[0] for r in rows], np.int64).view(np.uint64), np.array([r[1] for r in rows], np.int64))
-
-
-def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.0001, spare: float = 0.05) -> DataFrame:
+def ngram_sets(docs: DataFrame, size: int, percent: int, spare: float = 0.1) -> DataFrame:
     """Per document: its number of n-grams, a 128-bit digest of the set and its prefix.
 
-    The prefix holds the first n-grams in the global order: just enough that
-    any two sets with ``percent`` similarity have one in common, and then
-    ``spare`` of the set's size more. Of this longer prefix, a set shares at
-    least ``needed`` n-grams with any similar set.
+    The prefix holds the n-grams with the lowest hashes: just enough that any
+    two sets with ``percent`` similarity have one in common, and then ``spare``
+    of the set's size more. Of this longer prefix, a set shares at least
+    ``needed`` n-grams with any similar set.
     """
-    common, held = frequent_ngrams(docs, size, share)
-    order = np.lexsort((common, held))
-    rank = np.empty(len(common), np.int64)
-    rank[order] = np.arange(len(common))
-
     def prefix(found: np.ndarray) -> np.ndarray:
-        wanted = len(found) - -(-percent * len(found) // 100) + max(1, math.ceil(spare * len(found))) if len(found) else 0
-        if not len(common):
-            return found[:wanted]
-        place = np.minimum(np.searchsorted(common, found), len(common) - 1)
-        frequent = common[place] == found
-        rare = found[~frequent][:wanted]
-        last = found[frequent][np.argsort(rank[place[frequent]])][:wanted - len(rare)]
-        return np.concatenate((rare, last))
+        return found[:len(found) - -(-percent * len(found) // 100) + max(1, math.ceil(spare * len(found)))]
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,14 +73,15 @@ def ngram_sets(docs: DataFrame, size: int, percent: int, share: float = 0.0001,
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Components that any two similar sets share, from prefixes alone; others are left out."""
     early = sets.select("doc_id", F.explode("prefix").alias("ngram"))
-    shared = early.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1").select("ngram")
-    able = early.join(shared, "ngram", "left_semi").groupBy("doc_id").agg(F.count(F.lit(1)).alias("found"))
+    shared = early.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    found = (early.join(shared, "ngram").groupBy("doc_id")
+             .agg(F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("shared")))
     # similar sets fall into the same class of sizes or into neighbouring ones
     band = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent)))
-    first = F.expr(f"slice(prefix, 1, cast(n_shingles - ceil({percent} * n_shingles / 100D) + 1 as int))")
-    postings = materialize(sets.join(able, "doc_id").where("found >= needed")
-                           .select("doc_id", band.alias("band"), first.alias("prefix")))
-    postings = (postings.select("doc_id", "band", F.explode("prefix").alias("ngram"))
+    rarest = F.expr("slice(shared, 1, cast(size(shared) - needed + 1 as int)).ngram")
+    able = materialize(found.join(sets.select("doc_id", "needed", band.alias("band")), "doc_id")
+                       .where("size(shared) >= needed").select("doc_id", "band", rarest.alias("ngrams")))
+    postings = (able.select("doc_id", "band", F.explode("ngrams").alias("ngram"))
                 .select("doc_id", "ngram", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
     centres = (postings.groupBy("ngram", "band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
                .where("centre != last").drop("last"))
