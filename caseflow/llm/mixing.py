@@ -63,7 +63,8 @@ def sampling_cells(measured: DataFrame, keep: float, power: float) -> DataFrame:
 
     Probabilities are proportional to weight per token, but no more than 1.
     """
-    cells = (measured.where("tokens > 0").groupBy("cell").agg(F.sum("tokens").alias("tokens")).select("cell", "cell.*", "tokens"))
+    cells = materialize(measured.where("tokens > 0").groupBy("cell").agg(F.sum("tokens").alias("tokens"))
+                        .select("cell", "cell.*", "tokens"))
     cells = rake(cells, power).select("cell", "tokens", (F.col("weight") / F.col("tokens")).alias("rate"))
     wanted = keep * (cells.agg(F.sum("tokens")).first()[0] or 0)
     factor = wanted
