@@ -7,20 +7,28 @@ its JSON text. The array is exploded with ``posexplode`` so each record keeps
 its 0-based place, which with ``(run_id, page)`` is its arrival order.
 
 Malformed input fails the job (``FAILFAST``) rather than silently giving no
-rows, and a body that is not a JSON array is rejected explicitly, because the
-JSON reader would otherwise accept a lone object as a one-element array.
+rows. The body is parsed as the value of a field, because the JSON reader would
+otherwise accept a lone object and ignore what follows the array.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.schemas import RECORD_FIELDS, RECORD_TEXT_SCHEMA
 from caseflow.sources import tables
 
-PAGE_SCHEMA = T.ArrayType(RECORD_TEXT_SCHEMA)
+PAGE_SCHEMA = T.StructType([T.StructField("records", T.ArrayType(RECORD_TEXT_SCHEMA))])
+# A bare number after a field name; it gets quotes, so that it is read as written (40.10, not 40.1).
+FIELD_NUMBER = r'("(?:[^"\\]|\\.)*+"\s*:\s*)(-?[0-9][0-9.eE+-]*+)(?=\s*[,}])'
+
+
+def parse_body(body: Column) -> Column:
+    """The page's records. Anything but one JSON array fails; a number keeps its text."""
+    quoted = F.regexp_replace(body, FIELD_NUMBER, '$1"$2"')
+    return F.from_json(F.concat(F.lit('{"records":'), quoted, F.lit("}")), PAGE_SCHEMA, {"mode": "FAILFAST"})["records"]
 
 
 def decode_pages(pages: DataFrame, keep_duplicates: bool = False) -> DataFrame:
@@ -30,12 +38,7 @@ def decode_pages(pages: DataFrame, keep_duplicates: bool = False) -> DataFrame:
     the eleven text fields.
     """
     distinct = pages if keep_duplicates else pages.dropDuplicates(["run_id", "page"])
-    body = F.col("body")
-    checked = F.when(F.ltrim(body).startswith("["), body).otherwise(
-        F.raise_error(F.concat(F.lit("page body is not a JSON array: run "),
-                               F.col("run_id").cast("string"), F.lit(" page "),
-                               F.col("page").cast("string"))))
-    records = F.from_json(checked, PAGE_SCHEMA, {"mode": "FAILFAST"})
+    records = parse_body(F.col("body"))
     objects_only = F.when(F.exists(records, lambda r: r.isNull()), F.raise_error(
         F.concat(F.lit("page holds an element that is not an object: run "), F.col("run_id").cast("string"),
                  F.lit(" page "), F.col("page").cast("string")))).otherwise(records)
@@ -49,8 +52,7 @@ def decode_pages(pages: DataFrame, keep_duplicates: bool = False) -> DataFrame:
 def page_sizes(pages: DataFrame) -> DataFrame:
     """``run_id, page, records`` per distinct page, ``'[]'`` pages included."""
     distinct = pages.dropDuplicates(["run_id", "page"])
-    parsed = F.from_json(F.col("body"), PAGE_SCHEMA, {"mode": "FAILFAST"})
-    return distinct.select("run_id", "page", F.size(parsed).cast("bigint").alias("records"))
+    return distinct.select("run_id", "page", F.size(parse_body(F.col("body"))).cast("bigint").alias("records"))
 
 
 def json_page_decode_job(spark: SparkSession, folder: str) -> DataFrame:

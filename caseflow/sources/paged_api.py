@@ -84,11 +84,13 @@ def fetch_json(url: str, params: dict, token: str | None = None, timeout: float
 
 
 def count_in_window(url: str, start: str, end: str, token: str | None = None) -> int | None:
-    """The service's count of records in the window, or None when unknown."""
+    """How many records the service holds for the window; None if it cannot say."""
+    query = {"$select": "count(1)", "$where": window_clause(start, end)}
     try:
-        answer = fetch_json(url, {"$select": "count(1)", "$where": window_clause(start, end)}, token)
-        return int(answer[0]["count_1"]) if answer and "count_1" in answer[0] else None
-    except (ServiceError, urllib.error.URLError, OSError, ValueError, KeyError):
+        (row,) = fetch_json(url, query, token)
+        (number,) = row.values()
+        return int(number)
+    except (ServiceError, OSError, TypeError, ValueError, AttributeError):
         return None
 
 
