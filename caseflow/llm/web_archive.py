@@ -21,12 +21,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.session import run_folder, ship_package
+from caseflow.session import checkpoint_root, materialize, run_folder, ship_package
 from caseflow.sources.tables import read_table
 
 BREAK = "\r\n"
 INDEX_BLOCK = 2000
 DIRECTORY_SLICE = 1_000_000
+BROADCAST_RANGES = 1_000_000
 
 
 def base32_digest(text: Column) -> Column:
@@ -163,6 +164,7 @@ def read_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
     bounded size.
     """
     ship_package(spark)
+    checkpoint_root(spark)
     index = spark.read.parquet(f"{path}/index")
     slices = -(-index.count() // DIRECTORY_SLICE) or 1
     wanted = urls.select(F.coalesce(F.col(urls.columns[0]), F.lit(""))).distinct()
@@ -173,8 +175,11 @@ def read_captures(spark: SparkSession, path: str, urls: DataFrame) -> DataFrame:
         found = wanted.mapInArrow(_in_directory(sent), "block long, key string")
         places = found if places is None else places.unionByName(found)
     keys = places.groupBy("block").agg(F.collect_set("key").alias("keys"))
-    spans = (index.join(keys, "block").select("entries", "keys").mapInArrow(_in_blocks, "file string, start long, size long")
-             .groupBy("file").agg(F.collect_list(F.struct("start", "size")).alias("ranges")))
+    spans = materialize(
+        index.join(keys, "block").select("entries", "keys").mapInArrow(_in_blocks, "file string, start long, size long")
+        .groupBy("file").agg(F.collect_list(F.struct("start", "size")).alias("ranges")))
+    if (spans.agg(F.sum(F.size("ranges"))).first()[0] or 0) <= BROADCAST_RANGES:
+        spans = F.broadcast(spans)
     files = spark.read.format("binaryFile").load(f"{path}/records").select(F.col("path").alias("file"), "content")
     return files.join(spans, "file").select("content", "ranges").mapInArrow(
         _ranges, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string")
