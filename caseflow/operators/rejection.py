@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from caseflow.functions import coords, keys
 from caseflow.operators.arrivals import distinct_arrivals
+from caseflow.session import materialize, run_folder
 from caseflow.sources import tables
 from caseflow.sources.json_pages import decode_pages
 
@@ -68,5 +69,19 @@ def without_refused_pages(arrivals: DataFrame, refused: DataFrame) -> DataFrame:
     return arrivals.join(refused.select(*PAGE), PAGE, "left_anti")
 
 
+def quarantine(refused: DataFrame, records: DataFrame, pages: DataFrame, target: str) -> None:
+    """Keep what was refused, whole, in ``target``: fetched records and landed pages.
+
+    Both are written as received, so that they can be mended and loaded again.
+    """
+    for source, received in (("records", records), ("pages", pages)):
+        of_source = refused.where(F.col("source") == source).select(*PAGE)
+        received.join(of_source, PAGE, "left_semi").write.mode("errorifexists").parquet(f"{target}/{source}")
+
+
 def rejected_pages_job(spark: SparkSession, folder: str) -> DataFrame:
-    return rejected_pages(tables.request_records(spark, folder), tables.request_pages(spark, folder))
+    """List the refused pages and keep their content in a quarantine folder."""
+    records, pages = tables.request_records(spark, folder), tables.request_pages(spark, folder)
+    refused = materialize(rejected_pages(records, pages))
+    quarantine(refused, records, pages, run_folder(spark, "quarantine"))
+    return refused

@@ -60,7 +60,7 @@ def approx_resolution_quantiles(stored: DataFrame, members: DataFrame, accuracy:
 
     With ``accuracy`` 10000 the rank error is at most 0.01% of the group size.
     """
-    view = (request_view(stored, unique=unique).where(F.col("resolution_us").isNotNull())
+    view = (request_view(stored, F.col("resolution_us").isNotNull(), unique=unique)
             .select("agency_id", (F.col("resolution_us").cast("double") / F.lit(float(dates.MICROS_PER_HOUR)))
                     .alias("hours")))
     named = attach_names(view, members, ["agency"]).where(F.col("agency").isNotNull())

@@ -36,7 +36,7 @@ def request_durations(stored: DataFrame, unique: bool = False) -> DataFrame:
 
 def request_calendar_fields(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Weekday, hour (UTC) and written date, month and month start per request."""
-    view = request_view(stored, unique=unique).where(F.col("created_us").isNotNull())
+    view = request_view(stored, F.col("created_us").isNotNull(), unique=unique)
     utc_day = dates.utc_date(F.col("created_us"))
     return view.select(
         "unique_key",
@@ -62,7 +62,7 @@ def stored_date_audit(stored: DataFrame) -> DataFrame:
 
 def negative_duration_audit(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Requests whose readable closing time precedes their creation time."""
-    view = request_view(stored, unique=unique).where(F.col("resolution_us") < 0)
+    view = request_view(stored, F.col("resolution_us") < 0, unique=unique)
     return (attach_names(view, members, ["agency"])
             .select("unique_key", "agency", "created_date", "closed_date",
                     hours("resolution_us").alias("resolution_hours")))

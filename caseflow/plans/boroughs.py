@@ -96,7 +96,7 @@ def borough_daily_trend(stored: DataFrame, members: DataFrame, rows: int = 7, un
     Days without requests have no row, so the frame counts rows, not calendar
     days. The window is partitioned by borough over one row per day.
     """
-    view = request_view(stored, unique=unique).where(F.col("request_date").isNotNull())
+    view = request_view(stored, F.col("request_date").isNotNull(), unique=unique)
     per_id = view.groupBy("borough_id", "request_date").agg(F.count(F.lit(1)).alias("daily_count"))
     per_name = (attach_names(per_id, members, ["borough"])
                 .where(F.col("borough").isNotNull() & (F.col("borough") != F.lit(UNSPECIFIED_BOROUGH)))
@@ -114,7 +114,7 @@ def borough_weekday_profile(stored: DataFrame, members: DataFrame, unique: bool
     comparisons; only requests with a readable creation time count. Shares are
     unrounded; weekdays without requests have no row.
     """
-    view = request_view(stored, unique=unique).where(F.col("created_us").isNotNull())
+    view = request_view(stored, F.col("created_us").isNotNull(), unique=unique)
     day = calendar.weekday_number_from_monday(dates.utc_date(F.col("created_us")))
     per_id = view.groupBy("borough_id", day.alias("day_number")).agg(F.count(F.lit(1)).alias("requests"))
     per_name = (attach_names(per_id, members, ["borough"])

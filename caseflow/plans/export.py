@@ -11,6 +11,7 @@ months), so one writer task per file is the right size.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from caseflow.plans import audits, boroughs, time_series, workload
+from caseflow.schemas import DIMENSION_ID_COLUMNS
 from caseflow.session import materialize, run_folder
 from caseflow.sources import tables
 
@@ -68,7 +70,7 @@ def csv_lines(report: DataFrame, file_name: str, header: list[str], columns: lis
     return head.unionByName(body)
 
 
-def exported_reports(stored: DataFrame, members: DataFrame) -> list[DataFrame]:
+def exported_reports(stored: DataFrame, members: DataFrame, unique: bool = False) -> list[DataFrame]:
     """The four reports as CSV lines, in their published row orders."""
     orders = [
         [F.desc("total_requests"), F.asc("agency")],
@@ -76,22 +78,38 @@ def exported_reports(stored: DataFrame, members: DataFrame) -> list[DataFrame]:
         [F.desc("total_requests"), F.asc("borough")],
         [F.asc("month")],
     ]
-    reports = [workload.agency_workload(stored, members), workload.resolution_difficulty(stored, members),
-               boroughs.borough_summary(stored, members), time_series.monthly_volume(stored)]
+    reports = [workload.agency_workload(stored, members, unique=unique),
+               workload.resolution_difficulty(stored, members, unique=unique),
+               boroughs.borough_summary(stored, members, unique=unique),
+               time_series.monthly_volume(stored, unique=unique)]
     return [csv_lines(report, name, header, columns, order)
             for report, (name, header, columns), order in zip(reports, EXPORTS, orders)]
 
 
-def write_reports(stored: DataFrame, members: DataFrame, out_dir: str) -> DataFrame:
-    """Write the four CSV files into ``out_dir``; return their numbered lines.
+def write_text_file(lines: DataFrame, path: str) -> None:
+    """Write numbered lines as one plain file ``path``, which must not exist yet.
 
-    Each file is written as one text part inside a folder named like the
-    published file; ``out_dir`` must not hold them yet.
+    Spark writes a folder; its only part is then renamed within the same file
+    system, and the folder, made here, is removed.
     """
-    lines = [materialize(df) for df in exported_reports(stored, members)]
+    spark = lines.sparkSession
+    folder = f"{path}.{uuid.uuid4().hex[:12]}"
+    (lines.repartition(1).sortWithinPartitions("line_number").select("line")
+     .write.mode("errorifexists").text(folder))
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    target, made = hadoop.Path(path), hadoop.Path(folder)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    part = files.globStatus(hadoop.Path(folder, "part-*"))[0].getPath()
+    if files.exists(target) or not files.rename(part, target):
+        raise FileExistsError(f"cannot write {path}; its lines are in {folder}")
+    files.delete(made, True)
+
+
+def write_reports(stored: DataFrame, members: DataFrame, out_dir: str, unique: bool = False) -> DataFrame:
+    """Write the four CSV files into ``out_dir``; return their numbered lines."""
+    lines = [materialize(df) for df in exported_reports(stored, members, unique)]
     for df, (name, _, _) in zip(lines, EXPORTS):
-        (df.repartition(1).sortWithinPartitions("line_number").select("line")
-         .write.mode("errorifexists").text(f"{out_dir.rstrip('/')}/{name}"))
+        write_text_file(df, f"{out_dir.rstrip('/')}/{name}")
     return reduce(DataFrame.unionByName, lines)
 
 
@@ -100,32 +118,41 @@ def report_csv_export_job(spark: SparkSession, folder: str) -> DataFrame:
                          run_folder(spark, "reports"))
 
 
-def all_reports(stored: DataFrame, members: DataFrame) -> dict[str, DataFrame]:
+def all_reports(stored: DataFrame, members: DataFrame, unique: bool = False) -> dict[str, DataFrame]:
     """Every report over the warehouse tables, by name."""
     return {
-        "agency_workload": workload.agency_workload(stored, members),
-        "resolution_difficulty": workload.resolution_difficulty(stored, members),
-        "weekday_profile": time_series.weekday_profile(stored),
-        "hourly_profile": time_series.hourly_profile(stored),
-        "borough_complaints": boroughs.borough_complaints(stored, members),
-        "borough_top_complaints": boroughs.borough_top_complaints(stored, members),
-        "borough_summary": boroughs.borough_summary(stored, members),
-        "daily_trend": time_series.daily_trend(stored),
-        "monthly_volume": time_series.monthly_volume(stored),
-        "recent_months": time_series.recent_months(stored),
-        "descriptor_top_per_type": audits.descriptor_top_per_type(stored, members),
+        "agency_workload": workload.agency_workload(stored, members, unique=unique),
+        "resolution_difficulty": workload.resolution_difficulty(stored, members, unique=unique),
+        "weekday_profile": time_series.weekday_profile(stored, unique=unique),
+        "hourly_profile": time_series.hourly_profile(stored, unique=unique),
+        "borough_complaints": boroughs.borough_complaints(stored, members, unique=unique),
+        "borough_top_complaints": boroughs.borough_top_complaints(stored, members, unique=unique),
+        "borough_summary": boroughs.borough_summary(stored, members, unique=unique),
+        "daily_trend": time_series.daily_trend(stored, unique=unique),
+        "monthly_volume": time_series.monthly_volume(stored, unique=unique),
+        "recent_months": time_series.recent_months(stored, unique=unique),
+        "descriptor_top_per_type": audits.descriptor_top_per_type(stored, members, unique=unique),
     }
 
 
 def analysis_run(stored: DataFrame, members: DataFrame, out_dir: str) -> DataFrame:
-    """Run every report, export the four published ones, and list what ran.
+    """Write every report as a table, the four published ones also as CSV, and list them.
 
-    Returns ``report, rows`` per report; the row counts of all reports are
-    computed in one job, as the union of one small aggregate per report.
+    Copies of requests are dropped once for all reports. Returns ``report,
+    rows`` per report, counted in the tables written to ``out_dir``.
     """
-    write_reports(stored, members, out_dir)
-    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("report"), "rows")
-              for name, df in all_reports(stored, members).items()]
+    spark, counts = stored.sparkSession, []
+    requests = (stored.select("unique_key", "created_date", "closed_date", *DIMENSION_ID_COLUMNS.values())
+                .dropDuplicates(["unique_key"]).persist())
+    try:
+        write_reports(requests, members, out_dir, unique=True)
+        for name, report in all_reports(requests, members, unique=True).items():
+            path = f"{out_dir.rstrip('/')}/{name}"
+            report.write.mode("errorifexists").parquet(path)
+            counts.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit(name).alias("report"), "rows"))
+    finally:
+        requests.unpersist()
     return reduce(DataFrame.unionByName, counts)
 
 

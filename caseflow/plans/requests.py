@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from caseflow.functions import dates
 
 
-def request_view(stored: DataFrame, unique: bool = False) -> DataFrame:
+def request_view(stored: DataFrame, where: Column | None = None, unique: bool = False) -> DataFrame:
     """One row per request with typed times and calendar fields.
 
+    ``where`` keeps only some requests. Copies are alike, so it is applied before
+    they are dropped and fewer rows are shuffled; it may use the columns below
+    but for ``year_month``, which is derived last.
+
     ``unique`` declares that ``stored`` already holds one row per key (as a
     snapshot written by the load does; the load checks it before writing), so
     the deduplicating shuffle is skipped.
@@ -34,11 +38,12 @@ def request_view(stored: DataFrame, unique: bool = False) -> DataFrame:
                 "is_closed": F.col("closed_date").isNotNull(),
                 "request_date": dates.written_date(F.col("created_date")),
             })
-            .withColumns({
-                "resolution_us": F.col("closed_us") - F.col("created_us"),
-                "year_month": F.when(F.col("request_date").isNotNull(), F.substring("created_date", 1, 7)),
-            }))
-    return view if unique else view.dropDuplicates(["unique_key"])
+            .withColumn("resolution_us", F.col("closed_us") - F.col("created_us")))
+    if where is not None:
+        view = view.where(where)
+    if not unique:
+        view = view.dropDuplicates(["unique_key"])
+    return view.withColumn("year_month", F.date_format("request_date", "yyyy-MM"))
 
 
 def hours(col: str) -> Column:

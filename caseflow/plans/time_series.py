@@ -24,8 +24,7 @@ from caseflow.sources import tables
 
 def daily_counts(stored: DataFrame, unique: bool = False) -> DataFrame:
     """``request_date, daily_count`` for dates with at least one request."""
-    return (request_view(stored, unique=unique)
-            .where(F.col("request_date").isNotNull())
+    return (request_view(stored, F.col("request_date").isNotNull(), unique=unique)
             .groupBy("request_date")
             .agg(F.count(F.lit(1)).alias("daily_count")))
 
@@ -51,9 +50,9 @@ def monthly_volume(stored: DataFrame, unique: bool = False) -> DataFrame:
             .withColumn("month_date", F.to_date(F.concat(F.col("month"), F.lit("-01")))))
 
 
-def recent_months(stored: DataFrame, months: int = 12) -> DataFrame:
+def recent_months(stored: DataFrame, months: int = 12, unique: bool = False) -> DataFrame:
     """The monthly totals of the latest ``months`` months that have data."""
-    return (monthly_volume(stored)
+    return (monthly_volume(stored, unique=unique)
             .orderBy(F.desc("month")).limit(months)
             .orderBy("month"))
 
@@ -103,7 +102,7 @@ def anomaly_days(stored: DataFrame, baseline_rows: int = 28, sigmas: float = 3.0
 
 
 def _readable_creations(stored: DataFrame, unique: bool = False) -> DataFrame:
-    return request_view(stored, unique=unique).where(F.col("created_us").isNotNull())
+    return request_view(stored, F.col("created_us").isNotNull(), unique=unique)
 
 
 def _weekday_from_monday() -> Column:
@@ -148,7 +147,7 @@ def weekday_hour_matrix(stored: DataFrame, unique: bool = False) -> DataFrame:
 
 def complaint_type_monthly_trend(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Monthly requests per complaint type and its share of the month's typed requests."""
-    view = request_view(stored, unique=unique).where(F.col("year_month").isNotNull())
+    view = request_view(stored, F.col("request_date").isNotNull(), unique=unique)
     per_id = view.groupBy("complaint_type_id", "year_month").agg(F.count(F.lit(1)).alias("requests"))
     per_name = (attach_names(per_id, members, ["complaint_type"])
                 .where(F.col("complaint_type").isNotNull())

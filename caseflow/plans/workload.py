@@ -71,7 +71,7 @@ def resolution_difficulty(stored: DataFrame, members: DataFrame, min_closed: int
     places (halves away from zero); ordering uses the rounded mean, nulls last,
     then the name.
     """
-    view = request_view(stored, unique=unique).where(F.col("is_closed"))
+    view = request_view(stored, F.col("is_closed"), unique=unique)
     cells = _by_name(view, members, ["complaint_type"], [], [
         F.count(F.lit(1)).alias("total_requests"),
         *duration_sums(),
@@ -114,7 +114,7 @@ def agency_complaint_matrix(stored: DataFrame, members: DataFrame, unique: bool
 
 def agency_monthly_workload(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Monthly volume, closures, closure percentage and mean hours per agency."""
-    view = request_view(stored, unique=unique).where(F.col("year_month").isNotNull())
+    view = request_view(stored, F.col("request_date").isNotNull(), unique=unique)
     cells = _by_name(view, members, ["agency"], ["year_month"], [
         F.count(F.lit(1)).alias("total_requests"),
         F.count_if(F.col("is_closed")).alias("closed_requests"),
@@ -135,8 +135,7 @@ def agency_monthly_workload(stored: DataFrame, members: DataFrame, unique: bool
 
 def agency_resolution_trend(stored: DataFrame, members: DataFrame, unique: bool = False) -> DataFrame:
     """Per agency and month: measured requests and mean, least, greatest hours."""
-    view = (request_view(stored, unique=unique)
-            .where(F.col("year_month").isNotNull() & F.col("resolution_us").isNotNull()))
+    view = request_view(stored, F.col("request_date").isNotNull() & F.col("resolution_us").isNotNull(), unique=unique)
     cells = _by_name(view, members, ["agency"], ["year_month"], [
         *duration_sums(),
         F.min("resolution_us").alias("min_us"),
@@ -157,7 +156,7 @@ def agency_resolution_trend(stored: DataFrame, members: DataFrame, unique: bool
 
 def resolution_within_hours(stored: DataFrame, members: DataFrame, within_hours: float = 24, unique: bool = False) -> DataFrame:
     """Per complaint type: measurable closures and the share within ``within_hours``."""
-    view = request_view(stored, unique=unique).where(F.col("resolution_us").isNotNull())
+    view = request_view(stored, F.col("resolution_us").isNotNull(), unique=unique)
     limit_us = F.lit(float(within_hours) * dates.MICROS_PER_HOUR)
     cells = _by_name(view, members, ["complaint_type"], [], [
         F.count(F.lit(1)).alias("measured"),
@@ -178,8 +177,7 @@ def agency_sla_breaches(stored: DataFrame, members: DataFrame, target_hours: flo
     Only requests with both dates readable count (negative durations are
     within target); null agencies and unreadable creation dates are left out.
     """
-    view = (request_view(stored, unique=unique)
-            .where(F.col("year_month").isNotNull() & F.col("resolution_us").isNotNull()))
+    view = request_view(stored, F.col("request_date").isNotNull() & F.col("resolution_us").isNotNull(), unique=unique)
     limit_us = F.lit(float(target_hours) * dates.MICROS_PER_HOUR)
     cells = _by_name(view, members, ["agency"], ["year_month"], [
         F.count(F.lit(1)).alias("measured"),
@@ -195,9 +193,7 @@ def agency_sla_breaches(stored: DataFrame, members: DataFrame, target_hours: flo
 def zip_workload(stored: DataFrame, unique: bool = False) -> DataFrame:
     """Requests, closures and mean hours per five-digit incident ZIP code."""
     zip5 = F.substring("incident_zip", 1, 5)
-    view = (request_view(stored, unique=unique)
-            .withColumn("zip5", F.when(zip5.rlike("^[0-9]{5}$"), zip5))
-            .where(F.col("zip5").isNotNull()))
+    view = request_view(stored, zip5.rlike("^[0-9]{5}$"), unique=unique).withColumn("zip5", zip5)
     return (view.groupBy("zip5")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(F.col("is_closed")).alias("closed_requests"),
@@ -229,7 +225,7 @@ def open_backlog_by_agency(stored: DataFrame, members: DataFrame,
     ``as_of`` (UTC wall clock) defaults to the latest readable creation time;
     only that scalar is computed ahead of the report.
     """
-    view = request_view(stored, unique=unique).where(~F.col("is_closed"))
+    view = request_view(stored, ~F.col("is_closed"), unique=unique)
     aged = view.withColumn("age_us", _as_of_micros(stored, as_of) - F.col("created_us"))
     cells = _by_name(aged, members, ["agency"], [], [
         F.count(F.lit(1)).alias("open_requests"),
@@ -254,7 +250,7 @@ OLDEST_BAND = ">=90d"
 def open_request_aging(stored: DataFrame, members: DataFrame,
                        as_of: datetime | None = None, unique: bool = False) -> DataFrame:
     """Open requests per agency and age band (``<1d`` ... ``>=90d``)."""
-    view = request_view(stored, unique=unique).where(~F.col("is_closed") & F.col("created_us").isNotNull())
+    view = request_view(stored, ~F.col("is_closed") & F.col("created_us").isNotNull(), unique=unique)
     age_us = _as_of_micros(stored, as_of) - F.col("created_us")
     band = F.lit(OLDEST_BAND)
     for upper, label in reversed(AGE_BANDS):
