@@ -58,6 +58,7 @@ def parser() -> argparse.ArgumentParser:
     report.add_argument("folder")
     report.add_argument("--out")
     report.add_argument("--unique", action="store_true")
+    report.add_argument("--rows", type=int, default=50, help="rows to print without --out")
     analysis = sub.add_parser("analysis")
     analysis.add_argument("folder")
     analysis.add_argument("out")
@@ -82,7 +83,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         if args.out:
             df.write.mode("errorifexists").parquet(args.out)
         else:
-            df.show(50, truncate=False)
+            df.show(args.rows, truncate=False)
     elif args.command == "analysis":
         export.analysis_run(tables.stored_requests(spark, args.folder),
                             tables.dimension_members(spark, args.folder), args.out).show(truncate=False)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -50,13 +51,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Only when neither is set, as in a local test run, a
-    fresh folder is created and registered.
+    checkpoint directory). Only a local session may leave both unset; a fresh
+    folder is then created and registered. On a cluster that is an error, since
+    executors do not see the driver's disk.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="caseflow-checkpoints-")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

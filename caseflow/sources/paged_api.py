@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import glob
 import json
+import os
 import time
 import urllib.error
 import urllib.parse
@@ -48,6 +49,8 @@ def window_clause(start: str, end: str) -> str:
 
 
 def _file_page(folder: str, offset: int) -> list:
+    if not os.path.isdir(folder):
+        raise ServiceError(f"no page folder {folder} on this machine")
     parts = sorted(glob.glob(f"{folder}/offset={offset}/part-*"))
     if not parts:
         return []

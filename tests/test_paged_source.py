@@ -10,9 +10,11 @@ import io
 import json
 import os
 import urllib.error
+from types import SimpleNamespace
 
 import pytest
 
+from caseflow.session import checkpoint_root
 from caseflow.sources import paged_api
 
 
@@ -95,3 +97,16 @@ def test_count_answer(monkeypatch):
     monkeypatch.setattr(paged_api.urllib.request, "urlopen",
                         lambda request, timeout: FakeResponse(b'[{"count_1": "10"}]'))
     assert paged_api.count_in_window("https://service.invalid/api", "2024-01-01", "2024-01-02") == 10
+
+
+def test_missing_page_folder_is_an_error(tmp_path):
+    with pytest.raises(paged_api.ServiceError, match="no page folder"):
+        paged_api.fetch_json(f"file://{tmp_path}/absent", {"$offset": 0})
+    assert paged_api.fetch_json(f"file://{tmp_path}", {"$offset": 0}) == []
+
+
+def test_cluster_needs_a_shared_checkpoint_folder():
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)
