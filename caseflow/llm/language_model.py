@@ -1,15 +1,21 @@
 """Log probability of documents under a language model learned from the corpus.
 
-A text is a sequence of words and one end. The most frequent words form classes
-of their own, all others share one. The model draws each token's class given
-the class before it, and then the word within its class. Class probabilities
-are deleted interpolation: maximum-likelihood estimates of bigrams and single
-classes and a uniform share are mixed with weights that depend on how often the
-context was seen, learned by expectation-maximisation on held-out counts.
-
-The table of class pairs has a fixed size, however large the corpus. Word
-counts do not: they never visit the driver. The corpus is dealt into blocks of
-text, and each block gets the counts of its distinct words in one join.
+A text is a sequence of words and one end. The model knows how often each word
+follows each other one, for all words of the corpus. Where a pair is rare or
+new, a model of word classes has its say, as if it had been seen a few times
+after every word: the most frequent words form classes of their own, all others
+share one. It draws each token's class given the class before it, and then the
+word within its class. Class probabilities are deleted interpolation:
+maximum-likelihood estimates of bigrams and single classes and a uniform share
+are mixed with weights that depend on how often the context was seen, learned
+by expectation-maximisation on held-out counts.
+
+The table of class pairs has a fixed size, however large the corpus. The counts
+of words and of their pairs do not: they never visit the driver. The corpus is
+dealt into blocks of text, and each block gets the counts of its distinct words
+in one join. Pairs are many more, so they travel packed: a block sends its sorted
+pairs in parts, one per range of hashes, and gets back only their counts, in the
+same order.
 """
 
 from __future__ import annotations
@@ -18,14 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.words import WHITE_SPACE, text_slices, word_hashes
-from caseflow.session import checkpoint_root, materialize, ship_package
+from caseflow.llm.words import WHITE_SPACE, mix, text_slices, word_hashes
+from caseflow.session import run_folder, ship_package
 from caseflow.sources.tables import read_table
 
 END, OTHER = 0, 1  # classes; the end of a text also stands for END among the hashes of words
+STRENGTHS = [2.0 ** k for k in range(-4, 21)]  # how many sightings the class model may count for
 
 
 def mixed_estimates(fitted: np.ndarray, held: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -71,16 +79,72 @@ def _classes(table: pa.Table | pa.RecordBatch, frequent: np.ndarray) -> Iterator
         yield first, end, rows, words, classes, np.concatenate(([END], classes[:-1]))
 
 
-def _word_counts(table: pa.Table) -> pa.Table:
-    """A block's distinct words and how often its training texts have them."""
-    learned, words, counts = ~table.column("held_out").to_numpy(), [], []
-    for first, end, rows, found, _, _ in _classes(table, np.zeros(0, np.int64)):
-        keys, place = np.unique(found, return_inverse=True)
-        words.append(keys)
-        counts.append(np.bincount(place, np.repeat(learned[first:end], np.diff(rows))))
-    keys, place = np.unique(np.concatenate(words), return_inverse=True)
-    return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py()), "word": keys,
-                     "count": np.bincount(place, np.concatenate(counts)).astype(np.int64)})
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """A hash of each token and the one before it; an end stands before the first."""
+    words = words.view(np.uint64)
+    before = np.concatenate((np.array([END], np.uint64), words[:-1]))
+    return mix(mix(before + np.uint64(0x9E3779B97F4A7C15)) + words)
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct keys and the sum of each one's counts."""
+    found, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(place, np.concatenate(counts), len(found)).astype(np.int64)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte of their places, so that leading zeros cost nothing."""
+    return pa.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, size: int) -> np.ndarray:
+    places = np.frombuffer(pa.decompress(packed, 8 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(places.reshape(8, size).T).view("<u8").ravel()
+
+
+def _counts(parts: int):
+    """A block's distinct words and pairs, and how often its training texts have them.
+
+    Words have a row each, pairs one per part that has any.
+    """
+    borders = np.array([(k << 64) // parts for k in range(parts)], np.uint64)
+
+    def count(table: pa.Table) -> pa.Table:
+        learned, found = ~table.column("held_out").to_numpy(), ([], [], [], [])
+        for first, end, rows, words, _, _ in _classes(table, np.zeros(0, np.int64)):
+            weights = np.repeat(learned[first:end], np.diff(rows)).astype(np.int64)
+            for k, keys in enumerate((words, _pairs(words))):
+                for held, new in zip(found[2 * k:], _summed([keys], [weights])):
+                    held.append(new)
+        (words, counts), (pairs, times) = _summed(*found[:2]), _summed(*found[2:])
+        bounds = np.append(np.searchsorted(pairs, borders), len(pairs))
+        able = np.flatnonzero(np.diff(bounds))
+        spans = [slice(bounds[k], bounds[k + 1]) for k in able]
+        nothing, packed = pa.nulls(len(words)), pa.nulls(len(able))
+        return pa.table({
+            "block": np.full(len(words) + len(able), table.column("block")[0].as_py()),
+            "word": _joined(words, packed, pa.int64()), "count": _joined(counts, packed, pa.int64()),
+            "part": _joined(nothing, able, pa.int64()), "size": _joined(nothing, np.diff(bounds)[able], pa.int64()),
+            "pairs": _joined(nothing, [_pack(np.diff(pairs[s], prepend=np.uint64(0))) for s in spans], pa.binary()),
+            "times": _joined(nothing, [_pack(times[s]) for s in spans], pa.binary())})
+    return count
+
+
+def _joined(first, second, kind: pa.DataType) -> pa.ChunkedArray:
+    return pa.chunked_array([x.cast(kind) if isinstance(x, pa.Array) else pa.array(x, kind) for x in (first, second)])
+
+
+def _pair_totals(table: pa.Table) -> pa.Table:
+    """For each block's pairs of one part, their counts in all blocks; the first row has the number of pairs learned."""
+    sizes = table.column("size").to_pylist()
+    pairs = [np.cumsum(_unpack(x.as_py(), n), dtype=np.uint64) for x, n in zip(table.column("pairs"), sizes)]
+    times = [_unpack(x.as_py(), n) for x, n in zip(table.column("times"), sizes)]
+    keys, totals = _summed(pairs, times)
+    learned = np.zeros(len(sizes), np.int64)
+    learned[0] = np.count_nonzero(totals)
+    return pa.table({"block": table.column("block"), "part": table.column("part"), "size": table.column("size"),
+                     "times": pa.array([_pack(totals[np.searchsorted(keys, found)]) for found in pairs], pa.binary()),
+                     "learned": learned})
 
 
 def class_pairs(texts: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -105,21 +169,26 @@ def class_pairs(texts: DataFrame, frequent: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(tables.reshape(2, size, size))
 
 
-def _score(sent, total: int, distinct: int, others: tuple[int, int]):
-    """Scores of a block's documents, given the counts of the block's words."""
+def _score(sent, total: int, distinct: int, others: tuple[int, int], strength: float):
+    """Scores of a block's documents, given the counts of the block's words and pairs."""
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
+        packed = known.filter(pc.is_valid(known.column("part"))).sort_by("part")
+        known = known.filter(pc.is_null(known.column("part"))).sort_by("word")
         keys, counts = known.column("word").to_numpy(), known.column("count").to_numpy()
-        order = np.argsort(keys)
-        keys, counts = keys[order], counts[order]
+        times = np.concatenate([_unpack(x.as_py(), n.as_py()) for x, n in zip(packed.column("times"), packed.column("size"))])
+        pairs = np.unique(np.concatenate([np.unique(_pairs(words)) for _, _, _, words, _, _ in _classes(table, keys[:0])]))
         frequent, following = sent.value
         held, single = others
         unseen = (single + 1) / (held + 2)
         out = []
         for _, _, rows, words, classes, before in _classes(table, frequent):
             count = counts[np.searchsorted(keys, words)]
+            context = np.concatenate((counts[np.searchsorted(keys, [END])], count[:-1]))
             within = np.where(count > 0, (1 - unseen) * count / max(held, 1), unseen)
+            expected = following[before, classes] * np.where(classes == OTHER, within, 1)
+            seen = times[np.searchsorted(pairs, _pairs(words))]
             values = np.stack((count > 0, np.log10((count + 0.1) / (total + 0.1 * (distinct + 1))),
-                               np.log10(following[before, classes] * np.where(classes == OTHER, within, 1))), axis=1)
+                               np.log10((seen + strength * expected) / (context + strength))), axis=1)
             out.append(np.column_stack((np.diff(rows), np.add.reduceat(values, rows[:-1], axis=0))))
         sums = np.concatenate(out)
         return pa.table({"doc_id": table.column("doc_id"), "held_out": table.column("held_out"),
@@ -141,26 +210,38 @@ def model_scores(docs: DataFrame, classes: int = 500, block_bytes: int = 16 << 2
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_root(spark)
+    folder = run_folder(spark, "language-model")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // block_bytes) or 1
     texts = docs.select(
         F.col("doc_id").cast("long"), "text",
         F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False)).alias("held_out"),
         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
-    words = materialize(texts.groupBy("block").applyInArrow(_word_counts, "block long, word long, count long"))
+    (texts.groupBy("block").applyInArrow(_counts(blocks), "block long, word long, count long, part long, size long, "
+                                         "pairs binary, times binary").write.parquet(f"{folder}/counts"))
+    counted = spark.read.parquet(f"{folder}/counts")
+    (counted.where("part is not null").select("block", "part", "size", "pairs", "times").groupBy("part")
+     .applyInArrow(_pair_totals, "block long, part long, size long, times binary, learned long")
+     .write.parquet(f"{folder}/pairs"))
+    pairs = spark.read.parquet(f"{folder}/pairs")
+    words = counted.where("part is null").select("block", "word", "count")
     vocabulary = words.groupBy("word").agg(F.sum("count").alias("count"))
     chosen = vocabulary.where(F.col("word") != END).orderBy(F.desc("count"), "word").limit(classes).collect()
     frequent = np.sort(np.array([r["word"] for r in chosen if r["count"]], np.int64))
-    total, distinct, single, ends = vocabulary.agg(
+    total, distinct, single, ends, *expected = vocabulary.agg(
         F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0),
         F.count_if((F.col("count") == 1) & ~F.col("word").isin(END, *frequent.tolist())),
-        F.coalesce(F.sum(F.when(F.col("word") == END, F.col("count"))), F.lit(0))).first()
+        F.coalesce(F.sum(F.when(F.col("word") == END, F.col("count"))), F.lit(0)),
+        *[F.coalesce(F.sum(s * F.log1p(F.col("count") / s)), F.lit(0.0)) for s in STRENGTHS]).first()
+    # with this strength, the model expects as many different pairs as there are
+    learned = pairs.agg(F.sum("learned")).first()[0] or 0
+    strength = float(np.exp(np.interp(learned, expected, np.log(STRENGTHS))))
     others = total - ends - sum(r["count"] for r in chosen)
     sent = spark.sparkContext.broadcast((frequent, mixed_estimates(*class_pairs(texts, frequent))))
-    known = words.join(vocabulary, "word").select("block", "word", vocabulary["count"])
+    known = (words.join(vocabulary, "word").select("block", "word", vocabulary["count"])
+             .unionByName(pairs.drop("learned"), allowMissingColumns=True))
     return texts.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _score(sent, total, distinct, (others, single)), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+        _score(sent, total, distinct, (others, single), strength), "doc_id long, held_out boolean, n_tokens long, n_known long, "
         "train_tokens long, base_score double, score double")
 
 

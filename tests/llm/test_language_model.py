@@ -47,6 +47,24 @@ def test_model_foresees_held_out_texts_better_than_word_counts(spark, data_root)
     assert held[0] > held[1]
 
 
+def test_pairs_of_rare_words_count(spark):
+    # 1,200 words, each seen twice and always beside the same other one
+    learned = [k for k in range(3000) if not is_held_out(k)][:1200]
+    asked = [k for k in range(3000, 20000) if is_held_out(k)][:1200]
+    rows = [(k, f"a{n % 600} b{n % 600}") for n, k in enumerate(learned)]
+    rows += [(k, f"a{n // 2} b{(n // 2 + n % 2) % 600}") for n, k in enumerate(asked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for block_bytes in (16 << 20, 3000):
+        got = {r["doc_id"]: r["score"] for r in model_scores(docs, block_bytes=block_bytes).collect()}
+        assert all(got[k] > got[other] + 1 for k, other in zip(asked[::2], asked[1::2]))
+
+
+def test_scores_do_not_depend_on_blocks(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "odd", "documents.parquet"))
+    one, many = (sorted(r["score"] for r in model_scores(docs, block_bytes=size).collect()) for size in (16 << 20, 50_000))
+    assert one == pytest.approx(many)
+
+
 def test_estimates():
     draw = np.random.default_rng(4)
     fitted = draw.poisson(3, (6, 6)) * (draw.random((6, 6)) < 0.5)
