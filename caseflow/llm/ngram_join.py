@@ -143,8 +143,9 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """Documents without their near duplicates: the smallest id of each component stays, once.
 
+    Texts link when their sets of five-word n-grams are at least 80 % similar.
     Rows without an id cannot be told apart by it and all stay.
     """
-    kept = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
+    kept = near_duplicates(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
     return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
             .unionByName(docs.where("doc_id is null")))

@@ -85,3 +85,9 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(empty).collect() == []
     assert keep_one_per_group(empty).collect() == []
+
+
+def test_one_of_two_texts_that_are_82_percent_similar_stays(spark):
+    words = [f"w{k}" for k in range(1215)]
+    docs = spark.createDataFrame([(1, " ".join(words[:1000])), (2, " ".join(words)), (3, "another text")], "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in keep_one_per_group(docs).collect()) == [1, 3]
