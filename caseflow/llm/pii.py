@@ -32,18 +32,24 @@ TITLES = {"female": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "S
 GIVEN_NAMES = {"female": ("Anna", "Clara", "Elena", "Emma", "Julia", "Laura", "Maria", "Martha", "Nina", "Paula", "Sofia", "Vera"),
                "male": ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Paul", "Victor")}
 
+# Country codes, and how many digits follow them where that is fixed; elsewhere the longest run is taken.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|(?:2[1-689]|3[578]|42|5[09]|6[789]|8[0578]|9[679])\d)"
+_GAP = r"[ \u00a0\u202f.()/-]{0,3}"
+_ABROAD = (rf"\+(?:[17](?:{_GAP}\d){{10}}|3[34](?:{_GAP}\(0\))?(?:{_GAP}\d){{9}}|44(?:{_GAP}\(0\))?(?:{_GAP}\d){{9,10}}"
+           rf"|(?![17]|3[34]|44){_COUNTRY}(?:{_GAP}\(0\))?(?:{_GAP}\d){{6,12}})")
 _NAME = r"[^\W\d_a-zß-öø-ÿ][^\W\d_]+"
 PATTERNS = {
     "email": re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}"),
     "secret": re.compile(r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|secret|token|api_?key)\s*[=:]\s*\"?)([^\s\"]{8,})"),
     "address": re.compile(r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d.]*\d)"),
     "account": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b|\b\d{3}-\d{2}-\d{4}\b"),
-    "card": re.compile(r"(?<![\w-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\w-])"),
-    "phone": re.compile(r"(?<![\w-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|\(\d{2,4}\)|\d{3})[ .-]?\d{3}[ .-]\d{3,4}(?![\w-])"),
-    "name": re.compile(rf"\b({'|'.join(t for ts in TITLES.values() for t in ts)})\.? (?:({_NAME}) )?({_NAME})"),
+    "card": re.compile(r"(?<![\w+-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,4}(?![\w-])"),
+    "phone": re.compile(rf"(?<![\w-])(?:{_ABROAD}|(?:\+\d{{1,3}}[ .-]?(?:\(\d{{1,4}}\)|\d{{1,4}})|\(\d{{2,4}}\)|\d{{3}})"
+                        r"[ .-]?\d{3}[ .-]\d{3,4})(?![\w-])"),
 }
+NAME = re.compile(rf"\b({'|'.join(t for ts in TITLES.values() for t in ts)})\.? (?:({_NAME}) )?({_NAME})")
 # What a text must hold to be worth a closer look.
-HINT = rf"@|[0-9][0-9.() -]+[0-9]|AKIA|[=:]\s*\S{{8}}|\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? "
+HINT = rf"@|\+[0-9]|[0-9][0-9.() -]+[0-9]|AKIA|[=:]\s*\S{{8}}|\b(?:{'|'.join(t for ts in TITLES.values() for t in ts)})\.? "
 
 
 def permuted(text: str, key: bytes, alphabets: tuple[str, ...] = ALPHABETS) -> str:
@@ -130,7 +136,7 @@ class Surrogates:
         return start + str((check_digit(re.sub(r"\D", "", start)) + offset) % 10)
 
     def phone(self, text: str) -> str:
-        start = re.match(r"(?:\+\d{1,3}(?=\D))?", text).end()
+        start = re.match(rf"(?:\+{_COUNTRY}(?:{_GAP}\(0\))?|\+\d{{1,3}}(?=\D))?", text).end()
         return text[:start] + permuted(text[start:], self.key)
 
     def account(self, text: str) -> str:
@@ -155,7 +161,8 @@ class Surrogates:
 def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]:
     """The text with surrogates, and the kind of each entity replaced.
 
-    A surname found after a title is replaced wherever the text repeats it.
+    A name found after a title is replaced wherever the text repeats it. One
+    that stands alone there is a surname, unless the text has it as a given name.
     """
     found: list[tuple[int, int, str, str]] = []
     taken = bytearray(len(text))
@@ -166,17 +173,24 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]
             found.append((start, end, new, kind))
 
     for kind, pattern in PATTERNS.items():
-        replace: Callable[[str], str] | None = getattr(surrogates, kind, None)
+        replace: Callable[[str], str] = getattr(surrogates, kind)
         for match in pattern.finditer(text):
-            if kind != "name":
-                group = 1 if match.re.groups and match[1] else 0
-                add(*match.span(group), replace(match[group]), kind)
-                continue
+            group = 1 if match.re.groups and match[1] else 0
+            add(*match.span(group), replace(match[group]), kind)
+    given, surnames = {}, {}
+    titled = list(NAME.finditer(text))
+    for match in titled:
+        if match[2]:
             gender = next(g for g, titles in TITLES.items() if match[1] in titles)
-            if match[2]:
-                add(*match.span(2), surrogates.given(match[2], gender), kind)
-            for again in re.finditer(rf"\b{re.escape(match[3])}\b", text):
-                add(*again.span(), surrogates.surname(match[3]), kind)
+            new = surrogates.given(match[2], gender)
+            given.setdefault(match[2], new)
+            surnames[match[3]] = surrogates.surname(match[3])
+            add(*match.span(2), new, "name")
+            add(*match.span(3), surnames[match[3]], "name")
+    alone = {match[3]: surrogates.surname(match[3]) for match in titled}
+    for name, new in (alone | given | surnames).items():
+        for again in re.finditer(rf"\b{re.escape(name)}\b", text):
+            add(*again.span(), new, "name")
     pieces, last = [], 0
     for start, end, new, _ in sorted(found):
         pieces += text[last:start], new
