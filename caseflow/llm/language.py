@@ -177,6 +177,11 @@ def held_out(doc_id: Column | str) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
 
 
+def learned_references(docs: DataFrame, documents: int = 64, size: int = 1 << 15) -> dict[str, bytes]:
+    """Reference texts from the labelled documents that are not held out."""
+    return reference_texts(docs.where(~held_out("doc_id")), documents, size)
+
+
 def languages(docs: DataFrame, documents: int = 64, size: int = 1 << 15) -> DataFrame:
     """Learn from the labelled documents that are not held out, then label all.
 
@@ -184,7 +189,10 @@ def languages(docs: DataFrame, documents: int = 64, size: int = 1 << 15) -> Data
     a prediction. At most ``documents`` texts and ``size`` bytes per language
     are learned from. Returns ``doc_id``, ``held_out``, ``lang_pred``, ``score``.
     """
-    references = reference_texts(docs.where(~held_out("doc_id")), documents, size)
+    return _labelled(docs, learned_references(docs, documents, size))
+
+
+def _labelled(docs: DataFrame, references: dict[str, bytes]) -> DataFrame:
     return identify_languages(docs, references).select("doc_id", held_out("doc_id").alias("held_out"), "lang_pred", "score")
 
 
@@ -197,9 +205,13 @@ def with_language(docs: DataFrame) -> DataFrame:
     """Documents in a known language, labelled with it; those without any letter go.
 
     Rows without an id, or that share one, keep their own text and get a label
-    of their id's texts.
+    of their id's texts. Without any labelled text to learn from, all texts with
+    a letter stay and keep the label they have, if any.
     """
-    found = (languages(docs).groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") != "und", F.col("lang_pred"))).alias("found"))
+    references = learned_references(docs)
+    if not references:
+        return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
+    found = (_labelled(docs, references).groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") != "und", F.col("lang_pred"))).alias("found"))
              .where("found is not null").withColumnRenamed("doc_id", "found_id"))
     return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
             .select(*[F.col("found").alias(c) if c == "lang" else F.col(c) for c in docs.columns]))

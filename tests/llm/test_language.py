@@ -58,3 +58,9 @@ def test_accuracy_on_held_out_texts(spark, data_root):
     assert right > 0.98
     kept = with_language(docs)
     assert kept.schema == docs.schema and kept.count() == docs.count()
+
+
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "some text", None), (2, "12 !?", None), (3, None, None), (None, "текст", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(with_language(docs).collect(), key=lambda r: r["text"]) == [rows[0], rows[3]]
