@@ -117,30 +117,28 @@ def phrase_counts(texts: list[bytes], references: tuple[bytes, ...]) -> np.ndarr
 def reference_texts(labelled: DataFrame, documents: int, size: int) -> dict[str, bytes]:
     """For each language at most ``size`` bytes of letters, from at most ``documents`` of its texts.
 
-    Ids are dealt into as many parts, and the lowest of each part gives the
-    start of its text, so that many texts have a say. Every language gets as much
-    as the one that has least, or as a sixteenth of ``size`` if that is more.
+    Ids are dealt into as many parts, and the lowest of each part gives its
+    whole text, until ``size`` is reached. A language with little text does not
+    shorten the references of the others.
     """
     able = labelled.where("lang is not null and text is not null and doc_id is not null")
     part = F.pmod(F.xxhash64("doc_id"), F.lit(documents))
     chosen = (able.groupBy("lang", part.alias("part")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
-    share = 4 * size // documents
-    rows = (able.join(chosen.distinct(), "doc_id").select("lang", "doc_id", F.substring("text", 1, share).alias("text"))
+    rows = (able.join(chosen.distinct(), "doc_id").select("lang", "doc_id", F.substring("text", 1, size).alias("text"))
             .distinct().collect())
     texts: dict[str, bytes] = {}
     for row in sorted(rows):
         cleaned = letters(row["text"])
         if cleaned and len(texts.get(row["lang"], b"")) < size:
             texts[row["lang"]] = (texts.get(row["lang"], b"") + b" " + cleaned)[:size]
-    least = max(min(map(len, texts.values()), default=0), size // 16)
-    return {lang: texts[lang][:least] for lang in sorted(texts)}
+    return {lang: texts[lang] for lang in sorted(texts)}
 
 
 def identify_languages(docs: DataFrame, references: dict[str, bytes]) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` for every row of ``docs``, from its whole text.
 
     Phrase counts are normalised by what a phrase costs to name: the logarithm
-    of the reference's length. ``score`` is the share of phrases that the
+    of the reference's length, but no less than a byte costs. ``score`` is the share of phrases that the
     winner saves against the runner-up, 1 if there is one language only. Ties
     go to the first name. A null text or one without any letter is ``und`` with
     score 0, as is everything if there are no references.
@@ -150,7 +148,7 @@ def identify_languages(docs: DataFrame, references: dict[str, bytes]) -> DataFra
     sent = docs.sparkSession.sparkContext.broadcast(texts)
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = np.log2([max(2, len(t)) for t in sent.value])
+        costs = np.log2([max(256, len(t)) for t in sent.value])
         for batch in batches:
             column = batch.column(1)
             spelled = pc.fill_null(pc.match_substring_regex(column, r"\pL"), False).to_numpy(zero_copy_only=False)

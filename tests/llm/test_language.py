@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from caseflow.llm.language import BLOCK, identify_languages, languages, letters, phrase_counts, with_language
+from caseflow.llm.language import BLOCK, identify_languages, languages, letters, phrase_counts, reference_texts, with_language
 
 
 def by_search(text: bytes, reference: bytes) -> int:
@@ -60,6 +60,16 @@ def test_accuracy_on_held_out_texts(spark, data_root):
     assert kept.schema == docs.schema and kept.count() == docs.count()
 
 
+def test_a_rare_label_does_not_weaken_the_others(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
+    rare = spark.createDataFrame([(-k, "ez egy rövid magyar szöveg", "hu") for k in range(1, 3)], docs.schema)
+    labelled = docs.unionByName(rare)
+    alone, beside = reference_texts(docs, 64, 1 << 15), reference_texts(labelled, 64, 1 << 15)
+    assert beside.pop("hu") and beside == alone and min(map(len, alone.values())) > 1 << 14
+    found = languages(labelled).where("held_out").join(docs, "doc_id")
+    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     rows = [(1, "some text", None), (2, "12 !?", None), (3, None, None), (None, "текст", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
