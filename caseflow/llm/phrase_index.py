@@ -24,16 +24,17 @@ from caseflow.sources.tables import read_table
 class Phrases:
     """Every window of ``size`` consecutive words of some items, as term numbers.
 
-    An item with fewer words is one window; one without words has none.
+    An item with fewer words is one window, or none if ``short`` is false; one
+    without words has none.
     """
 
-    def __init__(self, texts: list[str | None], size: int):
+    def __init__(self, texts: list[str | None], size: int, short: bool = True):
         found, owners = [], []
         for start, end, data, bounds in text_slices(pa.array(texts, pa.string())):
             hashes, rows = word_hashes(data, bounds, PUNCTUATION)
             for item in range(start, end):
                 words = hashes[rows[item - start]:rows[item - start + 1]]
-                for k in range(max(1, len(words) - size + 1) if len(words) else 0):
+                for k in range(max(int(short and len(words) > 0), len(words) - size + 1)):
                     found.append(words[k:k + size])
                     owners.append(item)
         self.items = np.array(owners, np.int64)
@@ -95,14 +96,15 @@ def occurrences(index: Postings, rows: np.ndarray, phrases: Phrases, slop: int)
 
 
 def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, slop: int = 0,
-                  block_bytes: int = 16 << 20) -> DataFrame:
+                  block_bytes: int = 16 << 20, short: bool = True) -> DataFrame:
     """Every stretch of a document that an item's windows of ``size`` words cover.
 
     Returns ``doc_id``, ``item_id`` (text), ``first_word`` and ``end_word``
     (word numbers in the document, the end not included) and ``n_words``. Each
     document also has one row without an item that carries its ``n_words``.
     Words are runs of ASCII letters, digits and all non-ASCII characters, A-Z
-    read as a-z; a null text has none. Items go to the tasks in blocks of about
+    read as a-z; a null text has none. An item of fewer than ``size`` words is
+    looked for as a whole, unless ``short`` is false. Items go to the tasks in blocks of about
     ``block_bytes``, one pass over the documents for each, so no broadcast
     grows with the number of items.
     """
@@ -116,7 +118,7 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, slop: int =
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
         names = np.array([r["item_id"] for r in rows], object)
-        sent = spark.sparkContext.broadcast(Phrases([r["text"] for r in rows], size))
+        sent = spark.sparkContext.broadcast(Phrases([r["text"] for r in rows], size, short))
         passages = texts.mapInArrow(_search(sent, names, slop, with_documents=block == 0),
                                     "doc_id long, item_id string, first_word long, end_word long, n_words long")
         found = passages if found is None else found.unionByName(passages)
@@ -188,6 +190,10 @@ def contamination_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Documents that hold no passage of any item; rows without an id are searched together."""
-    found = find_passages(docs, items).where("item_id is not null").select(F.col("doc_id").alias("found_id")).distinct()
+    """Documents that hold no ten consecutive words of any item; rows without an id are searched together.
+
+    Items of fewer words drop nothing: a short answer also occurs in texts that
+    have never seen the benchmark.
+    """
+    found = find_passages(docs, items, short=False).where("item_id is not null").select(F.col("doc_id").alias("found_id")).distinct()
     return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")

@@ -81,3 +81,10 @@ def test_empty_tables(spark):
     assert contamination(none, items).collect() == []
     assert {tuple(r)[:4] for r in contamination(one, items).collect()} == {(1, 2, 0, 0), (None, 1, 0, 0)}
     assert without_passages(one, items).count() == 2
+
+
+def test_short_items_drop_no_documents(spark):
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, "the answer is Paris"), (2, f"so {passage} it is"), (3, "Paris " * 12)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "Paris"), ("b", passage), ("c", "")], "item_id string, text string")
+    assert sorted(r["doc_id"] for r in without_passages(docs, items).collect()) == [1, 3]
