@@ -91,6 +91,12 @@ def check_digit(digits: str) -> int:
     return -sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
+def is_card(text: str) -> bool:
+    """Whether the last digit is the check digit of those before it."""
+    digits = re.sub(r"\D", "", text)
+    return int(digits[-1]) == check_digit(digits[:-1])
+
+
 class Surrogates:
     """Replacements under one key, for one kind of data at a time."""
 
@@ -131,9 +137,8 @@ class Surrogates:
         return ".".join(reversed(parts))
 
     def card(self, text: str) -> str:
-        offset = (int(text[-1]) - check_digit(re.sub(r"\D", "", text[:-1]))) % 10
         start = text[0] + permuted(text[1:-1], self.key)
-        return start + str((check_digit(re.sub(r"\D", "", start)) + offset) % 10)
+        return start + str(check_digit(re.sub(r"\D", "", start)))
 
     def phone(self, text: str) -> str:
         start = re.match(rf"(?:\+{_COUNTRY}(?:{_GAP}\(0\))?|\+\d{{1,3}}(?=\D))?", text).end()
@@ -175,8 +180,9 @@ def replace_entities(text: str, surrogates: Surrogates) -> tuple[str, list[str]]
     for kind, pattern in PATTERNS.items():
         replace: Callable[[str], str] = getattr(surrogates, kind)
         for match in pattern.finditer(text):
-            group = 1 if match.re.groups and match[1] else 0
-            add(*match.span(group), replace(match[group]), kind)
+            if kind != "card" or is_card(match[0]):
+                group = 1 if match.re.groups and match[1] else 0
+                add(*match.span(group), replace(match[group]), kind)
     given, surnames = {}, {}
     titled = list(NAME.finditer(text))
     for match in titled:
