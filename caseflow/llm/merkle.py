@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseflow.session import run_folder
+
 COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 PATH = "array<struct<before: string, after: string>>"
 #: Bits that ``monotonically_increasing_id`` keeps for the rows of a partition.
@@ -141,13 +143,13 @@ def _paths(leaves: DataFrame, trees: Trees, ends: DataFrame) -> DataFrame:
     above = None
     for level in reversed(range(trees.levels)):
         nodes = trees.level(leaves.sparkSession, level) if level else leaves
-        found = nodes.where("size = 1").join(ends.where(F.col("level") == level).drop("level"), "tree")
+        over = ends.where(F.col("level") == level).select("tree", F.lit(-1).cast("long").alias("up"), "path", "subroot")
         if above is not None:
-            inner = (nodes.where("size > 1").withColumn("up", F.floor(F.col("place") / trees.arity))
-                     .join(above.select("tree", F.col("place").alias("up"), "path", "subroot"), ["tree", "up"]).drop("up")
-                     .withColumn("path", F.concat(F.array(F.struct("before", "after")), "path")))
-            found = found.unionByName(inner)
-        above = found
+            over = over.unionByName(above.select("tree", F.col("place").alias("up"), "path", "subroot"))
+        inner = F.col("size") > 1
+        above = (nodes.withColumn("up", F.when(inner, F.floor(F.col("place") / trees.arity)).otherwise(F.lit(-1)))
+                 .join(over, ["tree", "up"]).drop("up")
+                 .withColumn("path", F.when(inner, F.concat(F.array(F.struct("before", "after")), "path")).otherwise(F.col("path"))))
     return above
 
 
@@ -174,8 +176,10 @@ def verified(manifest: Manifest, docs: DataFrame) -> DataFrame:
     start = spark.range(1).select(F.lit("").alias("tree"), F.lit(top.levels - 1).alias("level"),
                                   F.array().cast(PATH).alias("path"), F.lit("").alias("subroot"))
     roots = _paths(top.level(spark, 0), top, start)
-    ends = (_roots(spark, groups).drop("digest")
-            .join(roots.select(F.col("id").alias("tree"), "path", F.col("digest").alias("subroot")), "tree"))
+    folder = run_folder(spark, "proofs")
+    (_roots(spark, groups).drop("digest")
+     .join(roots.select(F.col("id").alias("tree"), "path", F.col("digest").alias("subroot")), "tree").write.parquet(folder))
+    ends = spark.read.parquet(folder)
     # the rows' present digests join before the paths, which are much wider
     now = docs.select(F.col(name).alias("now_id"), row_digest(manifest.columns).alias("now"))
     same = now.distinct().select(F.col("now_id").alias("same_id"), F.col("now").alias("same"))
