@@ -20,12 +20,12 @@ import argparse
 import inspect
 import sys
 
-from caseflow.plans import approximate, audits, boroughs, export, models, time_series, warehouse, workload
+from caseflow.plans import approximate, audits, boroughs, closing, export, models, time_series, warehouse, workload
 from caseflow.session import build_session
 from caseflow.sources import tables
 from caseflow.streaming import page_stream
 
-REPORT_MODULES = [workload, boroughs, time_series, audits, approximate, models]
+REPORT_MODULES = [workload, closing, boroughs, time_series, audits, approximate, models]
 
 
 def report_function(name: str):

@@ -1,13 +1,10 @@
 """Coordinate text casting.
 
-Null or empty text gives null. Text that, stripped of white space, is a decimal
-number (optional sign, digits, optional fraction and exponent) gives that
-double; ``nan`` in any case gives null. Any other non-empty text cannot be read,
-and a record holding it is fatal for the warehouse.
-
-The page-refusal rule of the loader is a little wider: there ``nan`` and
-``inf``/``infinity`` (any case, optional sign) count as numbers, because the
-source's own float parser accepts them.
+Null or empty text gives null. Other text is read without the white space around
+it: a decimal number (optional sign, digits, optional fraction and exponent) gives
+that double, ``nan`` null, and ``inf`` with an optional sign that infinity, both in
+any case. Anything else cannot be read; a record holding it is fatal for the
+warehouse, which then refuses the whole page.
 """
 
 from __future__ import annotations
@@ -18,24 +15,18 @@ from pyspark.sql import functions as F
 from caseflow.functions.text import strip_white_space
 
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-NAN_TEXT = r"^(?i)[+-]?nan$"
-SPECIAL_FLOAT_TEXT = r"^(?i)[+-]?(nan|inf|infinity)$"
+INFINITE_TEXT = r"^(?i)[+-]?inf$"
+NAN_TEXT = r"^(?i)nan$"
 
 
 def coordinate(col: Column) -> Column:
     """DOUBLE of a coordinate text, null when empty, ``nan`` or unreadable."""
     stripped = strip_white_space(col)
-    return F.when(stripped.rlike(DECIMAL_TEXT) & (col != ""), stripped.cast("double"))
+    return F.when(stripped.rlike(DECIMAL_TEXT) | stripped.rlike(INFINITE_TEXT), stripped.cast("double"))
 
 
 def coordinate_readable(col: Column) -> Column:
-    """False when the text is non-empty and neither a number nor ``nan``."""
+    """False when the text is non-empty and no number in the sense above."""
     stripped = strip_white_space(col)
-    return col.isNull() | (col == "") | stripped.rlike(DECIMAL_TEXT) | stripped.rlike(NAN_TEXT)
-
-
-def coordinate_refused(col: Column) -> Column:
-    """True when the loader refuses the text: non-empty and not float-like."""
-    stripped = strip_white_space(col)
-    return (col.isNotNull() & (col != "")
-            & ~stripped.rlike(DECIMAL_TEXT) & ~stripped.rlike(SPECIAL_FLOAT_TEXT))
+    return (col.isNull() | (col == "") | stripped.rlike(DECIMAL_TEXT) | stripped.rlike(INFINITE_TEXT)
+            | stripped.rlike(NAN_TEXT))

@@ -1,7 +1,7 @@
 """Whole-page refusal.
 
 The warehouse refuses a whole page when one of its records has a usable key but
-no creation date, or a coordinate its float parser cannot read. Such pages are
+no creation date, or a coordinate that cannot be read. Such pages are
 listed (a quarantine output) and none of their records is applied: no
 dimension member and no fact row comes from them.
 """
@@ -31,8 +31,8 @@ def fatal_record(df: DataFrame) -> Column:
     """True for a record with a usable key that the warehouse cannot store."""
     usable = keys.usable_key(F.col("unique_key")).isNotNull()
     return usable & (missing_created(F.col("created_date"))
-                     | coords.coordinate_refused(F.col("latitude"))
-                     | coords.coordinate_refused(F.col("longitude")))
+                     | ~coords.coordinate_readable(F.col("latitude"))
+                     | ~coords.coordinate_readable(F.col("longitude")))
 
 
 def refused_pages(arrivals: DataFrame, source: str) -> DataFrame:

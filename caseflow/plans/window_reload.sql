@@ -32,7 +32,7 @@ WITH arr AS (SELECT DISTINCT run_id, page, position, unique_key, created_date, c
                   ELSE 0 END
  END)),
 keyed AS (SELECT *, (CASE WHEN regexp_full_match(regexp_replace(unique_key, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') THEN try_cast(regexp_replace(unique_key, '^\s+|\s+$', '', 'g') AS BIGINT) END) AS key FROM arr),
-refused AS (SELECT DISTINCT run_id, page FROM keyed WHERE ((CASE WHEN regexp_full_match(regexp_replace(unique_key, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') THEN try_cast(regexp_replace(unique_key, '^\s+|\s+$', '', 'g') AS BIGINT) END) IS NOT NULL AND (created_date IS NULL OR created_date = '' OR (latitude IS NOT NULL AND latitude <> '' AND NOT regexp_full_match(regexp_replace(latitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND NOT regexp_full_match(lower(regexp_replace(latitude, '^\s+|\s+$', '', 'g')), '[+-]?(nan|inf|infinity)')) OR (longitude IS NOT NULL AND longitude <> '' AND NOT regexp_full_match(regexp_replace(longitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AND NOT regexp_full_match(lower(regexp_replace(longitude, '^\s+|\s+$', '', 'g')), '[+-]?(nan|inf|infinity)'))))),
+refused AS (SELECT DISTINCT run_id, page FROM keyed WHERE ((CASE WHEN regexp_full_match(regexp_replace(unique_key, '^\s+|\s+$', '', 'g'), '[+-]?[0-9]+') THEN try_cast(regexp_replace(unique_key, '^\s+|\s+$', '', 'g') AS BIGINT) END) IS NOT NULL AND (created_date IS NULL OR created_date = '' OR (latitude IS NOT NULL AND latitude <> '' AND NOT regexp_full_match(regexp_replace(latitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?[iI][nN][fF]') AND NOT regexp_full_match(lower(regexp_replace(latitude, '^\s+|\s+$', '', 'g')), 'nan')) OR (longitude IS NOT NULL AND longitude <> '' AND NOT regexp_full_match(regexp_replace(longitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?[iI][nN][fF]') AND NOT regexp_full_match(lower(regexp_replace(longitude, '^\s+|\s+$', '', 'g')), 'nan'))))),
 acc AS (SELECT keyed.* FROM keyed LEFT JOIN refused USING (run_id, page) WHERE key IS NOT NULL AND refused.run_id IS NULL),
 names AS (
   SELECT 'agency' AS dimension, agency AS name, (run_id * 1000000000000 + page * 1000000 + position) AS o FROM acc WHERE agency IS NOT NULL UNION ALL SELECT 'complaint_type' AS dimension, complaint_type AS name, (run_id * 1000000000000 + page * 1000000 + position) AS o FROM acc WHERE complaint_type IS NOT NULL UNION ALL SELECT 'descriptor' AS dimension, descriptor AS name, (run_id * 1000000000000 + page * 1000000 + position) AS o FROM acc WHERE descriptor IS NOT NULL UNION ALL SELECT 'borough' AS dimension, borough AS name, (run_id * 1000000000000 + page * 1000000 + position) AS o FROM acc WHERE borough IS NOT NULL
@@ -57,7 +57,7 @@ batch AS (SELECT latest.key AS unique_key, (CASE WHEN latest.created_date IS NUL
            AND try_strptime(substr(latest.closed_date, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
       THEN substr(latest.closed_date, 1, 19) || CASE WHEN regexp_matches(substr(latest.closed_date, 21), '[1-9]') THEN '.' || rpad(substr(latest.closed_date, 21), 6, '0') ELSE '' END || '+00:00'
       ELSE latest.closed_date END) AS closed_date,
-       latest.resolution_description, latest.incident_zip, (CASE WHEN latest.latitude IS NULL OR latest.latitude = '' THEN NULL WHEN regexp_full_match(regexp_replace(latest.latitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(latest.latitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS latitude, (CASE WHEN latest.longitude IS NULL OR latest.longitude = '' THEN NULL WHEN regexp_full_match(regexp_replace(latest.longitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(regexp_replace(latest.longitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS longitude,
+       latest.resolution_description, latest.incident_zip, (CASE WHEN latest.latitude IS NULL OR latest.latitude = '' THEN NULL WHEN regexp_full_match(regexp_replace(latest.latitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?[iI][nN][fF]') THEN CAST(regexp_replace(latest.latitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS latitude, (CASE WHEN latest.longitude IS NULL OR latest.longitude = '' THEN NULL WHEN regexp_full_match(regexp_replace(latest.longitude, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?[iI][nN][fF]') THEN CAST(regexp_replace(latest.longitude, '^\s+|\s+$', '', 'g') AS DOUBLE) END) AS longitude,
        m_agency.id AS agency_id, m_complaint_type.id AS complaint_type_id, m_descriptor.id AS descriptor_id, m_borough.id AS borough_id FROM latest LEFT JOIN after m_agency ON m_agency.dimension = 'agency' AND m_agency.name = latest.agency
 LEFT JOIN after m_complaint_type ON m_complaint_type.dimension = 'complaint_type' AND m_complaint_type.name = latest.complaint_type
 LEFT JOIN after m_descriptor ON m_descriptor.dimension = 'descriptor' AND m_descriptor.name = latest.descriptor

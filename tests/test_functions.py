@@ -61,15 +61,14 @@ def test_written_date_and_month(spark):
 
 
 def test_coordinates(spark):
-    values = ["0", "", "nan", "NaN", "abc", " 40.5 ", "-73.9e0", None, "1d", "inf"]
-    rows = one_column(spark, values).select(
-        coords.coordinate(F.col("v")), coords.coordinate_readable(F.col("v")),
-        coords.coordinate_refused(F.col("v"))).collect()
-    assert [tuple(r) for r in rows] == [
-        (0.0, True, False), (None, True, False), (None, True, False), (None, True, False),
-        (None, False, True), (40.5, True, False), (-73.9, True, False), (None, True, False),
-        (None, False, True), (None, False, False),
-    ]
+    inf = float("inf")
+    want = {"0": (0.0, True), "": (None, True), "nan": (None, True), "NaN": (None, True), "+nan": (None, False),
+            "abc": (None, False), " 40.5 ": (40.5, True), "-73.9e0": (-73.9, True), None: (None, True),
+            "1d": (None, False), "inf": (inf, True), "-INF": (-inf, True), " +Inf": (inf, True),
+            "infinity": (None, False), " ": (None, False), "N/A": (None, False)}
+    rows = one_column(spark, list(want)).select(
+        "v", coords.coordinate(F.col("v")), coords.coordinate_readable(F.col("v"))).collect()
+    assert {r[0]: (r[1], r[2]) for r in rows} == want
 
 
 def test_rounding_rules(spark):

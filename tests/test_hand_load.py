@@ -12,9 +12,10 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.operators.arrivals import clean_records
+from caseflow.operators.arrivals import clean_records, coordinate_cast
 from caseflow.operators.dimensions import dimension_build
 from caseflow.operators.history import load_summary
+from caseflow.operators.rejection import rejected_pages
 from caseflow.operators.upsert import latest_per_key
 from caseflow.plans import boroughs, time_series, workload
 from caseflow.plans.warehouse import plan_load
@@ -186,3 +187,15 @@ def test_empty_source(spark, scratch):
     assert len(profile) == 7 and all(r["requests"] is None and r["percentage"] is None for r in profile)
     assert workload.agency_workload(fact, members).count() == 0
     assert time_series.monthly_volume(fact).count() == 0
+
+
+def test_refusal_and_cast_agree_on_coordinates(spark):
+    texts = ["inf", "-INF", "nan", "+nan", "infinity", "40.5", "N/A"]
+    rows = [(1, page, 0, FETCHED, str(page), "2024-01-07T10:00:00", None, None, None, text, "1", "A", "T", "D", "B")
+            for page, text in enumerate(texts)]
+    records = spark.createDataFrame(rows, REQUEST_RECORDS_SCHEMA)
+    unreadable = {r["page"] for r in coordinate_cast(records).where("not coordinates_ok").collect()}
+    assert unreadable == {r["page"] for r in rejected_pages(records).collect()} == {3, 4, 6}
+    plan = plan_load(spark.createDataFrame([], FACT_SCHEMA), spark.createDataFrame([], DIMENSION_MEMBERS_SCHEMA), records)
+    infinity = float("inf")
+    assert {r["unique_key"]: r["latitude"] for r in plan.fact.collect()} == {0: infinity, 1: -infinity, 2: None, 5: 40.5}
