@@ -2,6 +2,9 @@
 
 Commands:
 
+* ``fetch URL TARGET [--start DATE] [--end DATE] [--page-size N] [--token TOKEN]``:
+  fetch a creation window of the remote service (by default the last seven days
+  and today), load it into the new folder TARGET and write every report there.
 * ``load FOLDER TARGET``: load FOLDER's fetched records over its warehouse into
   the new folder TARGET.
 * ``report NAME FOLDER [--out PATH] [--unique]``: run one report; print it, or
@@ -20,7 +23,7 @@ import argparse
 import inspect
 import sys
 
-from caseflow.plans import approximate, audits, boroughs, closing, export, models, time_series, warehouse, workload
+from caseflow.plans import approximate, audits, boroughs, closing, export, fetch, models, time_series, warehouse, workload
 from caseflow.session import build_session
 from caseflow.sources import tables
 from caseflow.streaming import page_stream
@@ -50,6 +53,13 @@ def run_report(spark, name: str, folder: str, unique: bool = False):
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m caseflow", description=__doc__.split("\n\n")[0])
     sub = p.add_subparsers(dest="command", required=True)
+    fetched = sub.add_parser("fetch")
+    fetched.add_argument("url")
+    fetched.add_argument("target")
+    fetched.add_argument("--start")
+    fetched.add_argument("--end")
+    fetched.add_argument("--page-size", type=int, default=5000)
+    fetched.add_argument("--token")
     load = sub.add_parser("load")
     load.add_argument("folder")
     load.add_argument("target")
@@ -74,7 +84,11 @@ def parser() -> argparse.ArgumentParser:
 def main(argv: list[str] | None = None, spark=None) -> int:
     args = parser().parse_args(argv)
     spark = spark or build_session()
-    if args.command == "load":
+    if args.command == "fetch":
+        _, fetched = fetch.fetch_load_report(spark, args.url, args.target, args.start, args.end, args.token,
+                                             page_size=args.page_size)
+        print(fetched)
+    elif args.command == "load":
         warehouse.run_load(spark, tables.stored_requests(spark, args.folder),
                            tables.dimension_members(spark, args.folder),
                            tables.request_records(spark, args.folder), args.target)

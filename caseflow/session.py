@@ -24,6 +24,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # noting the Python line of every column expression, for error messages, doubles
+    # the time that it takes to describe a report
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
