@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -12,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from caseflow.llm.language_model import mixed_estimates, model_scores
+from caseflow.llm.language_model import NEVER, mixed_estimates, model_scores, pair_weights
 
 
 def tokens(text: str | None) -> list[str]:
@@ -77,5 +78,63 @@ def test_estimates():
     assert mixed_estimates(np.zeros((2, 2)), np.zeros((2, 2))).tolist() == [[0.5, 0.5], [0.5, 0.5]]
 
 
+def test_weights_of_pairs():
+    # after contexts of bucket 1, pairs are right half of the time; in 3 always; 2 has no tokens
+    weights = pair_weights(np.array([0, 1, 1, 3]), np.array([NEVER, NEVER, 16 * 20, 16 * 20]), np.array([9, 500, 500, 800]))
+    assert weights == pytest.approx([0, 0.5, 0.5, 1], abs=0.001) and weights.max() < 1
+
+
+def by_counting(rows: list[tuple], fold: dict, classes: int) -> dict:
+    """The scores, token by token; the most frequent words must differ in frequency."""
+    texts = {k: ["\n", *tokens(text)] for k, text in rows}
+    learned = {k: list(zip(x, x[1:])) for k, x in texts.items() if not is_held_out(k)}
+    words, pairs = Counter(b for x in learned.values() for _, b in x), Counter(p for x in learned.values() for p in x)
+    known = [w for w, _ in words.most_common() if w != "\n"]
+    kind = {"\n": 0} | {w: k + 2 for k, w in enumerate(known[:classes])}
+    seen = np.zeros((2, classes + 2, classes + 2))
+    for k, x in learned.items():
+        for a, b in x:
+            seen[int(fold[k] == 0), kind.get(a, 1), kind.get(b, 1)] += 1
+    following, rest = mixed_estimates(*seen), [words[w] for w in known[classes:]]
+    unseen = (rest.count(1) + 1) / (sum(rest) + 2)
+
+    def expected(a: str, b: str) -> float:
+        within = (1 - unseen) * words[b] / sum(rest) if words[b] else unseen
+        return following[kind.get(a, 1), kind.get(b, 1)] * (1 if b in kind else within)
+
+    def bucket(count: int) -> int:
+        return count.bit_length()
+
+    asked = [(bucket(words[a] - 1), (pairs[a, b] - 1) / max(words[a] - 1, 1), expected(a, b))
+             for k, x in learned.items() if fold[k] == 0 for a, b in x]
+    weights = dict.fromkeys([b for b, _, _ in asked], 0.5)
+    for _ in range(100):
+        shares = {b: [] for b in weights}
+        for b, pair, other in asked:
+            shares[b].append(weights[b] * pair / (weights[b] * pair + (1 - weights[b]) * other))
+        weights = {b: 0.9999 * sum(x) / len(x) for b, x in shares.items()}
+
+    def weight(count: int) -> float:
+        return next((weights[b] for b in range(bucket(count), -1, -1) if b in weights), 0)
+
+    return {k: sum(math.log10((w := weight(words[a])) * pairs[a, b] / max(words[a], 1) + (1 - w) * expected(a, b))
+                   for a, b in zip(x, x[1:])) for k, x in texts.items()}
+
+
+def test_scores_against_plain_python(spark):
+    draw = random.Random(5)
+    follows = {a: draw.choices("abcdefghijkl", [40, 25, 15, 9, 7, 5, 5, 4, 3, 2, 1, 1], k=3) for a in "abcdefghijkl"}
+    rows = [(400, None), (401, "new"), (402, "")]
+    for k in range(400):
+        text = [draw.choice("abcdef")]
+        while draw.random() < 0.9:
+            text.append(draw.choice(follows[text[-1]]) if text[-1] in follows and draw.random() < 0.8 else draw.choice([*"abcdefghijkl", f"rare{k}"]))
+        rows.append((k, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    fold = {r[0]: r[1] for r in docs.select("doc_id", F.pmod(F.xxhash64("doc_id", "text"), F.lit(5))).collect()}
+    got = {r["doc_id"]: r["score"] for r in model_scores(docs, classes=3, block_bytes=500, part_bytes=900).collect()}
+    assert got == pytest.approx(by_counting(rows, fold, 3), rel=0.01)
+
+
 def test_empty_table(spark):
     assert model_scores(spark.createDataFrame([], "doc_id long, text string")).collect() == []

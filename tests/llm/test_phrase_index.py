@@ -51,7 +51,8 @@ def test_equals_comparison(spark):
     got = {r["doc_id"]: tuple(r)[1:6] for r in contamination(table, passages).collect()}
     assert got == {doc: by_comparison(text, items) for doc, text, _ in docs}
     kept = {r["doc_id"] for r in without_passages(table, passages).collect()}
-    assert kept == {doc for doc, row in got.items() if not row[4]}
+    long_items = [(k, text) for k, text in items if len(words(text)) >= 10]  # shorter ones drop nothing
+    assert kept == {doc for doc, text, _ in docs if not by_comparison(text, long_items)[4]}
 
 
 def test_blocks_of_items_give_the_same_passages(spark):
