@@ -3,7 +3,7 @@
 A document fails by itself if it is very short or mostly repeats itself. A host
 fails if its documents do so often. A host with few documents says little, so
 its failure rate is drawn towards that of all hosts: by a beta prior whose
-strength comes from how much the hosts' rates really differ.
+strength comes from how much the hosts' rates differ beyond chance.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ RULES = {
     "symbols": "100 * n_symbols > 30 * word_chars",
 }
 
+STRONGEST = 1e6  # documents that the overall rate counts for where hosts differ by chance alone
+
 
 def _with(value: Column, use) -> Column:
     """Apply ``use`` to a value that is computed once, however often ``use`` reads it."""
@@ -64,18 +66,35 @@ def text_measures(docs: DataFrame, host: str) -> DataFrame:
                            F.col("words.repeated").alias("n_repeat_words"))
 
 
+def prior_strength(hosts: int, documents: int, squares: float, fails: int, spread: float) -> float:
+    """How many documents the overall failure rate counts for beside a host's own.
+
+    ``squares`` sums the hosts' squared numbers of documents, ``spread`` their
+    squared numbers of failures divided by their documents. What chance alone
+    spreads the hosts' rates by is taken off first, so hosts of one document
+    each, which cannot show a rate of their own, are all judged by the overall one.
+    """
+    if not 0 < fails < documents:
+        return STRONGEST
+    rate = fails / documents
+    surplus = (spread - rate * fails) / (rate * (1 - rate)) - (hosts - 1)
+    room = documents - squares / documents - (hosts - 1)
+    if surplus <= 0 or room <= 1e-9 * documents:
+        return STRONGEST
+    return min(STRONGEST, max(1.0, room / surplus - 1))
+
+
 def host_verdicts(measured: DataFrame, most: float) -> DataFrame:
     """Each host's shrunken failure rate per rule, and whether one exceeds ``most``."""
     fails = {name: F.count_if(F.expr(rule)).alias(name) for name, rule in RULES.items()}
     hosts = measured.groupBy("host").agg(F.count(F.lit(1)).alias("documents"), *fails.values())
-    mean = {name: F.sum(name) / F.sum("documents") for name in RULES}
-    rates = hosts.agg(F.count(F.lit(1)), *mean.values()).first()
-    spread = hosts.agg(F.count(F.lit(1)), *[F.avg(F.pow(F.col(n) / F.col("documents") - (m or 0.0), 2))
-                                            for n, m in zip(RULES, rates[1:])]).first()
-    for name, rate, variance in zip(RULES, rates[1:], spread[1:]):
-        # moments of a beta distribution; equal rates everywhere mean a very strong prior
-        strength = min(1e6, max(1.0, rate * (1 - rate) / variance - 1)) if variance else 1e6
-        hosts = hosts.withColumn(f"{name}_rate", (F.col(name) + (rate or 0.0) * strength) / (F.col("documents") + strength))
+    size = F.col("documents").cast("double")
+    spreads = [column for name in RULES for column in (F.sum(name), F.sum(F.col(name) * F.col(name) / size))]
+    count, documents, squares, *found = hosts.agg(F.count(F.lit(1)), F.sum("documents"), F.sum(size * size), *spreads).first()
+    for name, failed, spread in zip(RULES, found[::2], found[1::2]):
+        strength = prior_strength(count, documents or 0, squares or 0.0, failed or 0, spread or 0.0)
+        rate = failed / documents if documents else 0.0
+        hosts = hosts.withColumn(f"{name}_rate", (F.col(name) + rate * strength) / (F.col("documents") + strength))
     return hosts.select("host", F.greatest(*[f"{name}_rate" for name in RULES]).alias("host_rate")).withColumn(
         "host_failed", F.col("host_rate") > most)
 
