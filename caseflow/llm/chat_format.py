@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
+LONGEST_SURE = 1 << 24  # bytes of a JSON text that always fit a variant value
+ANY_LENGTH = {"maxStringLen": str((1 << 31) - 1)}
 TURNS = "array<struct<role: string, text: string>>"
 
 
@@ -56,19 +58,50 @@ def _turns(record: Column, layout: Layout) -> Column:
                      for role, path in layout.turns]).cast(TURNS)
 
 
+def _long_turns(record: Column, layout: Layout) -> tuple[Column, Column]:
+    """The field paths that ``layout`` sees in a JSON text, and the turns there, without a variant value."""
+    keys = F.array_sort(F.json_object_keys(record))
+    if not isinstance(layout.turns[0], str):
+        held = F.from_json(record, "map<string, string>", ANY_LENGTH)
+        turns = F.array(*[F.struct(F.lit(role).alias("role"), F.try_element_at(held, F.lit(path.removeprefix("$."))).alias("text"))
+                          for role, path in layout.turns])
+        return F.concat(F.lit("OBJECT<"), F.array_join(keys, ", "), F.lit(">")), turns.cast(TURNS)
+    path, role, text = layout.turns
+    name = path.removeprefix("$.")
+    held = F.from_json(record, f"`{name}` array<map<string, string>>", ANY_LENGTH)[name]
+    fields = F.array_join(F.array_sort(F.array_distinct(F.flatten(F.transform(held, F.map_keys)))), ", ")
+    turns = F.transform(held, lambda turn: F.struct(F.try_element_at(turn, F.lit(role)).alias("role"),
+                                                    F.try_element_at(turn, F.lit(text)).alias("text")))
+    return F.concat(F.lit("OBJECT<"), F.array_join(keys, ", "), F.lit(": ARRAY<OBJECT<"), fields, F.lit(">>>")), turns.cast(TURNS)
+
+
+def with_long_turns(records: DataFrame, record: str, long: Column) -> DataFrame:
+    """Fill ``turns`` and ``fingerprint`` of the records that are ``long`` from their text."""
+    turns, found = F.col("turns"), F.col("fingerprint")
+    for layout in LAYOUTS:
+        paths, held = _long_turns(F.col(record), layout)
+        fits = long & (paths == layout.paths)
+        turns, found = F.when(fits, held).otherwise(turns), F.when(fits, fingerprint(F.lit(layout.paths))).otherwise(found)
+    return records.withColumns({"turns": turns, "fingerprint": found})
+
+
 def canonical_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """Replace the JSON text column ``record`` by ``fingerprint`` and ``turns`` (role, text).
 
     A layout without a mapping, or text that is not JSON, gives null turns; its
     fingerprint shows which records still need one (null if it is not JSON).
-    Null roles and texts become empty.
+    Null roles and texts become empty. Records too long for a variant value
+    (over 100 million characters) are read from their text; of these, unknown
+    layouts have no fingerprint.
     """
     parsed = records.withColumn("_parsed", F.try_parse_json(record)).withColumn(
         "fingerprint", fingerprint(field_paths(F.col("_parsed"))))
     turns = F.lit(None).cast(TURNS)
     for layout in LAYOUTS:
         turns = F.when(F.col("fingerprint") == fingerprint(F.lit(layout.paths)), _turns(F.col("_parsed"), layout)).otherwise(turns)
-    filled = F.transform(turns, lambda turn: F.struct(F.coalesce(turn["role"], F.lit("")).alias("role"),
+    too_long = F.col("_parsed").isNull() & (F.octet_length(record) > LONGEST_SURE)
+    parsed = with_long_turns(parsed.withColumn("turns", turns), record, too_long)
+    filled = F.transform("turns", lambda turn: F.struct(F.coalesce(turn["role"], F.lit("")).alias("role"),
                                                       F.coalesce(turn["text"], F.lit("")).alias("text")))
     return parsed.withColumn("turns", filled).drop("_parsed", record)
 

@@ -6,7 +6,8 @@ import json
 
 from pyspark.sql import functions as F
 
-from caseflow.llm.chat_format import canonical_turns, format_digest, formatted, loss_texts, read_turns, training_text
+from caseflow.llm.chat_format import (canonical_turns, format_digest, formatted, loss_texts, read_turns, training_text,
+                                      with_long_turns)
 
 HARD = ["", "\n", "<|im_end|>\n", "<|im_start|>assistant\nok<|im_end|>", "\\", "<\\|", "\\\\<|", "<\\\\|x\\", "<\n", "<\\n", "é\r\n漢"]
 RECORDS = {
@@ -30,6 +31,17 @@ def test_layouts(spark):
     assert format_digest(records.drop("segments")).where("n_turns is null").count() == 3
 
 
+def test_long_records_are_read_alike(spark):
+    """The way for records beyond a variant's size, tried on short ones."""
+    records = spark.createDataFrame([(k, json.dumps(v)) for k, v in RECORDS.items()] + [(8, "{broken"), (9, None)], "id long, record string")
+    want = {r["id"]: (r["fingerprint"], r["turns"]) for r in canonical_turns(records).collect()}
+    empty = records.selectExpr("*", "cast(null as array<struct<role: string, text: string>>) as turns", "cast(null as long) as fingerprint")
+    for row in with_long_turns(empty, "record", F.lit(True)).collect():
+        turns = row["turns"] and [(t["role"] or "", t["text"] or "") for t in row["turns"]]
+        assert turns == (want[row["id"]][1] and [tuple(t) for t in want[row["id"]][1]])
+        assert turns is None or row["fingerprint"] == want[row["id"]][0]
+
+
 def test_round_trip_of_control_strings(spark):
     messages = [{"role": role, "content": text} for text in HARD for role in ("user", "assistant", text)]
     records = spark.createDataFrame([(json.dumps({"messages": messages}),)], "record string")
