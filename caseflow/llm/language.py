@@ -211,5 +211,5 @@ def with_language(docs: DataFrame) -> DataFrame:
         return docs.where(F.regexp_like("text", F.lit(r"\p{L}")))
     found = (_labelled(docs, references).groupBy("doc_id").agg(F.max(F.when(F.col("lang_pred") != "und", F.col("lang_pred"))).alias("found"))
              .where("found is not null").withColumnRenamed("doc_id", "found_id"))
-    return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")))
-            .select(*[F.col("found").alias(c) if c == "lang" else F.col(c) for c in docs.columns]))
+    return (docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]))
+            .select(*[found["found"].alias(c) if c == "lang" else docs[c] for c in docs.columns]))

@@ -196,4 +196,4 @@ def without_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
     have never seen the benchmark.
     """
     found = find_passages(docs, items, short=False).where("item_id is not null").select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
