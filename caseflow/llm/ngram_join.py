@@ -10,9 +10,10 @@ reaches a threshold. No link between different texts is missed:
 3. Of the shared early n-grams, each class may leave out the most frequent ones,
    as many as it must share but one. Chains of those left and a similar size
    group the classes, so a passage that many documents quote joins few of them.
-4. Each group's texts go, once, to a task that stores their sets in a prefix
-   tree and walks it per set. Groups too large for a task are dealt into parts,
-   and each pair of parts gets a task.
+4. Each group's texts go, once, to a task. It parts sets that have only frequent
+   n-grams in common, stores the others in prefix trees and walks these per set.
+   Groups too large for a task are dealt into parts, and each pair of parts gets
+   a task.
 5. The links found, at most one per class and task, are joined to components.
 """
 

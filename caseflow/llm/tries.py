@@ -80,12 +80,51 @@ class SetTrie:
         return np.sort(np.concatenate(found)) if found else np.zeros(0, np.int64)
 
 
+def _within_reach(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Places of the sets that chains of shared rare members connect; sets without any are left out.
+
+    Two sets with ``percent`` similarity have a member in common among the first
+    ones of both, whatever the order (the prefix filter). With the rarest
+    members first, frequent ones that many sets hold by chance connect nothing.
+    """
+    sizes = np.array([len(s) for s in sets])
+    members, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((places, counts[places], owners))
+    early = np.arange(len(owners)) - np.repeat(np.cumsum(sizes) - sizes, sizes) <= np.repeat(sizes - -(-percent * sizes // 100), sizes)
+    places = places[order]
+    used = early & (counts[places] > 1)
+    places, owners = places[used], owners[used]
+    labels = np.arange(len(sets))
+    while True:
+        least = np.full(len(members), len(sets))
+        np.minimum.at(least, places, labels[owners])
+        merged = labels.copy()
+        np.minimum.at(merged, labels[owners], least[places])
+        merged = merged[labels]
+        while (merged[merged] != merged).any():
+            merged = merged[merged]
+        if (merged == labels).all():
+            break
+        labels = merged
+    by_label = np.argsort(labels, kind="stable")
+    return [found for found in np.split(by_label, np.flatnonzero(np.diff(labels[by_label])) + 1) if len(found) > 1]
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """A label per set; sets that a chain of similar sets connects share one.
 
-    Memory is that of the tree and one label per set: links are merged as they
-    are found and never listed.
+    Only sets within reach of each other share a tree. Memory is that of the
+    trees and one label per set: links are merged as they are found and never
+    listed.
     """
+    out = np.arange(len(sets))
+    for near in _within_reach(sets, percent):
+        out[near] = near[_linked_in_tree([sets[k] for k in near], percent)]
+    return out
+
+
+def _linked_in_tree(sets: list[np.ndarray], percent: int) -> np.ndarray:
     trie = SetTrie(sets)
     labels = np.arange(len(sets))
     for k in range(len(sets)):

@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+from caseflow.llm import tries
 from caseflow.llm.ngram_join import keep_one_per_group, near_duplicates
 from caseflow.llm.tries import linked_groups
 
@@ -71,6 +72,23 @@ def test_tree_equals_all_pairs_of_sets():
         assert len(set(zip(labels, got))) == len(set(labels)) == len(set(got))
 
 
+def test_sets_that_share_only_frequent_members_are_not_compared(monkeypatch):
+    compared = []
+
+    class Counted(tries.SetTrie):
+        def similar(self, k, percent):
+            compared.append(len(self.paths))
+            return super().similar(k, percent)
+
+    monkeypatch.setattr(tries, "SetTrie", Counted)
+    common = np.arange(10)
+    sets = [np.concatenate((common, np.arange(100 * k, 100 * k + 30))) for k in range(1, 400)]
+    sets.append(np.concatenate((common, np.arange(101, 130))))
+    got = linked_groups(sets, 85)
+    assert got[0] == got[-1] and len(set(got)) == 399
+    assert sum(compared) < 10
+
+
 def test_repeated_and_missing_ids(spark):
     text = "a b c d e f g h"
     rows = [(1, text), (1, text), (2, text), (None, text), (None, "other"), (3, "x y z")]
