@@ -7,7 +7,7 @@ import os
 import pytest
 
 from caseflow.plans import boroughs, time_series, workload
-from caseflow.plans.warehouse import plan_load
+from caseflow.plans.warehouse import fact_upsert_report, plan_load
 from caseflow.sources import tables
 
 
@@ -86,3 +86,10 @@ def test_unique_snapshot_skips_the_dedup_shuffle(spark, folder, tmp_path):
         assert shuffles[1] < shuffles[0]
     daily = time_series.daily_trend(fact, unique=True)
     assert_same_rows(daily.collect(), time_series.daily_trend(fact).collect())
+
+
+def test_upsert_does_not_shuffle_whole_records_to_drop_copies(spark, folder):
+    df = fact_upsert_report(tables.stored_requests(spark, folder), tables.dimension_members(spark, folder),
+                            tables.request_records(spark, folder))
+    shuffles = [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("resolution_description" in line for line in shuffles)
