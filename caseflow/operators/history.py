@@ -81,11 +81,13 @@ def load_summary(records: DataFrame, pages: DataFrame) -> DataFrame:
     """Per run: pages, records fetched, records skipped for a bad key, requests.
 
     Landed pages count by their array length (``'[]'`` pages included); the
-    requests of landed pages come from the decoded records.
+    requests of landed pages come from the decoded records. Copies of a page are
+    dropped after decoding, so that no page body is shuffled or sorted.
     """
     arrivals = with_keys(distinct_arrivals(records, ["unique_key"])).select("run_id", "page", "key")
-    decoded = decode_pages(pages).select("run_id", "page", keys.usable_key(F.col("unique_key")).alias("key"))
-    rows = arrivals.unionByName(decoded)
+    decoded = (decode_pages(pages, keep_duplicates=True)
+               .select(*ARRIVAL, keys.usable_key(F.col("unique_key")).alias("key")).distinct())
+    rows = arrivals.unionByName(decoded.drop("position"))
     per_run_records = (rows.groupBy("run_id")
                        .agg(F.count(F.lit(1)).alias("fetched_records"),
                             F.count_if(F.col("key").isNull()).alias("skipped"),

@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from caseflow.operators.history import load_summary
 from caseflow.plans import boroughs, time_series, workload
 from caseflow.plans.warehouse import fact_upsert_report, plan_load
 from caseflow.sources import tables
@@ -88,6 +89,11 @@ def test_unique_snapshot_skips_the_dedup_shuffle(spark, folder, tmp_path):
     assert_same_rows(daily.collect(), time_series.daily_trend(fact).collect())
 
 
+def test_load_summary_shuffles_no_page_bodies(spark, folder):
+    df = load_summary(tables.request_records(spark, folder), tables.request_pages(spark, folder))
+    assert "first(body" not in plan_text(df)
+
+
 def test_upsert_does_not_shuffle_whole_records_to_drop_copies(spark, folder):
     df = fact_upsert_report(tables.stored_requests(spark, folder), tables.dimension_members(spark, folder),
                             tables.request_records(spark, folder))
