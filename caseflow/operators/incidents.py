@@ -47,6 +47,16 @@ def _with_cells(requests: DataFrame, metres: float, bucket_us: int) -> DataFrame
                                  "bucket": F.floor(F.col("created_us") / bucket_us)})
 
 
+def _on_surface(metres: float) -> Column:
+    """Whether the wide cube ``x, y, z`` touches the sphere; only such cubes hold places."""
+    edge, nearest, farthest = metres * 1.001 + 0.001, F.lit(0.0), F.lit(0.0)
+    for axis in AXES:
+        low, high = F.abs(F.col(axis) * edge), F.abs((F.col(axis) + 1) * edge)
+        nearest += F.pow(F.least(low, high), F.lit(2))  # no cube spans zero
+        farthest += F.pow(F.greatest(low, high), F.lit(2))
+    return (nearest <= (EARTH_METRES + 1) ** 2) & (farthest >= (EARTH_METRES - 1) ** 2)
+
+
 def same_incident_groups(stored: DataFrame, members: DataFrame, hours: int = 168, metres: float = 300.0,
                          unique: bool = False) -> DataFrame:
     """Every placed and dated request with its incident: all requests it is linked with, directly or through others.
@@ -79,7 +89,8 @@ def same_incident_groups(stored: DataFrame, members: DataFrame, hours: int = 168
     near = (places.withColumn("step", F.explode(steps))
             .withColumns({**{a: F.col(a) + F.col(f"step.d{a}") for a in AXES}, "bucket": F.col("bucket") + F.col("step.dt")})
             .select("complaint_type", "bucket", *AXES, "step.dt", F.col("node").alias("a"), F.col("last").alias("a_last"),
-                    F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon")))
+                    F.col("latitude").alias("a_lat"), F.col("longitude").alias("a_lon"))
+            .where(_on_surface(metres)))
     # within a bucket any two times are near enough, and each pair of cells is compared once
     in_time = F.when(F.col("dt") == 0, F.col("a") < F.col("node")).otherwise(F.col("first") - F.col("a_last") <= bucket_us)
     links = (near.join(places, ["complaint_type", "bucket", *AXES])

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from caseflow.functions.keys import usable_key
+from caseflow.operators import incidents
 from caseflow.operators.arrivals import VALUE_FIELDS, cleaned_columns
 from caseflow.operators.components import components
 from caseflow.operators.incidents import same_incident_groups
@@ -129,3 +130,14 @@ def test_empty_tables(spark):
     fact, members = spark.createDataFrame([], FACT_SCHEMA), spark.createDataFrame([], DIMENSION_MEMBERS_SCHEMA)
     assert same_incident_groups(fact, members).collect() == []
     assert refetch_plan(fact, spark.createDataFrame([], LOAD_RUNS_SCHEMA)).collect() == []
+
+
+def test_only_cubes_on_the_surface_are_compared(spark):
+    places = spark.createDataFrame([(40.7, -74.0), (0.0, 0.0), (90.0, 10.0), (-33.9, 180.0)], "latitude double, longitude double")
+    cells = incidents._with_cells(places.withColumn("created_us", F.lit(0)), 300.0, 1)
+    assert cells.where(incidents._on_surface(300.0)).count() == 4
+    steps = spark.range(-1, 2)
+    for axis in incidents.AXES:
+        cells = cells.crossJoin(steps.select(F.col("id").alias("d" + axis))).withColumn(axis, F.col(axis) + F.col("d" + axis))
+    assert cells.count() == 4 * 27
+    assert cells.where(incidents._on_surface(300.0)).count() < 4 * 20
