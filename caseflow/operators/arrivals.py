@@ -3,14 +3,14 @@
 A record's place in the load is its arrival ``(run_id, page, position)``. A page
 landed twice repeats all its rows exactly, so one row per arrival is kept. As
 the copies are identical, the columns a job needs are projected first and the
-projection is deduplicated with ``distinct`` (a hash aggregate on the whole
-narrow row, partial per task, then one shuffle); only those columns cross the
-shuffle.
+projection is deduplicated; only those columns cross the shuffle. Rows are dealt
+by arrival and sorted, which needs no hash table: copies are rare, so a table
+would hold all that a task reads, before the shuffle and again after it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.functions import coords, dates, keys
@@ -29,9 +29,11 @@ def arrival_order() -> Column:
 
 def distinct_arrivals(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per arrival ``(run_id, page, position)`` with ``columns`` (default all)."""
-    if columns is None:
-        return records.distinct()
-    return records.select(*ARRIVAL, *[c for c in columns if c not in ARRIVAL]).distinct()
+    if columns is not None:
+        records = records.select(*ARRIVAL, *[c for c in columns if c not in ARRIVAL])
+    equal = Window.partitionBy(*ARRIVAL, *[c for c in records.columns if c not in ARRIVAL]).orderBy("position")
+    return (records.repartition(*ARRIVAL).withColumn("__copy", F.row_number().over(equal))
+            .where(F.col("__copy") == 1).drop("__copy"))
 
 
 def with_keys(records: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caseflow.operators.arrivals import arrival_order, with_keys
+from caseflow.operators.arrivals import arrival_order, distinct_arrivals, with_keys
 from caseflow.operators.rejection import rejected_pages, without_refused_pages
 from caseflow.schemas import ARRIVAL, DIMENSION_ID_COLUMNS, DIMENSIONS, RECORD_FIELDS
 from caseflow.sources import tables
@@ -31,8 +31,7 @@ def accepted_arrivals(records: DataFrame, refused: DataFrame | None = None,
     are identical, so first-arrival minima and last-arrival ``max_by`` come out
     the same, and the load skips a full-width shuffle of the largest table.
     """
-    fields = records.select(*ARRIVAL, *RECORD_FIELDS)
-    arrivals = with_keys(fields.distinct() if distinct else fields)
+    arrivals = with_keys(distinct_arrivals(records, RECORD_FIELDS) if distinct else records.select(*ARRIVAL, *RECORD_FIELDS))
     if refused is None:
         refused = rejected_pages(records)
     return without_refused_pages(arrivals.where(F.col("key").isNotNull()), refused)

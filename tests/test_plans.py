@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from caseflow.operators.arrivals import clean_records
 from caseflow.operators.history import load_summary
 from caseflow.plans import boroughs, time_series, workload
 from caseflow.plans.warehouse import fact_upsert_report, plan_load
@@ -99,3 +100,10 @@ def test_upsert_does_not_shuffle_whole_records_to_drop_copies(spark, folder):
                             tables.request_records(spark, folder))
     shuffles = [line for line in plan_text(df).splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("resolution_description" in line for line in shuffles)
+
+
+def test_copies_of_records_are_found_without_a_table_of_all_rows(spark, folder):
+    df = clean_records(tables.request_records(spark, folder))
+    text = plan_text(df)
+    assert "Aggregate" not in text and text.count("Exchange") == 1
+    assert "Sort" not in text[text.index("Exchange"):]
