@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected_components
@@ -33,60 +33,99 @@ from caseflow.llm.words import WHITE_SPACE, mix, shingles, text_slices, word_has
 from caseflow.session import checkpoint_root, materialize, ship_package
 from caseflow.sources.tables import read_table
 
+# Bits of the bitmap that tells which ids a step needs, and of each of its blocks (4 KB, as Spark builds them).
+FILTER_BITS = 1 << 26
+BLOCK_BITS = 1 << 15
+
 
 def _sets(texts: pa.ChunkedArray | pa.Array, size: int) -> Iterator[np.ndarray]:
     for _, _, data, bounds in text_slices(texts):
         yield from shingles(*word_hashes(data, bounds, WHITE_SPACE), size)
 
 
-def ngram_sets(docs: DataFrame, size: int, percent: int, spare: float = 0.1) -> DataFrame:
-    """Per document: its number of n-grams, a 128-bit digest of the set and its prefix.
-
-    The prefix holds the n-grams with the lowest hashes: just enough that any
-    two sets with ``percent`` similarity have one in common, and then ``spare``
-    of the set's size more. Of this longer prefix, a set shares at least
-    ``needed`` n-grams with any similar set.
-    """
-    def prefix(found: np.ndarray) -> np.ndarray:
-        return found[:len(found) - -(-percent * len(found) // 100) + max(1, math.ceil(spare * len(found)))]
-
+def ngram_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: its number of n-grams and a 128-bit digest of the set."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, sums, others, prefixes = [], [], [], []
-            for found in _sets(batch.column(1), size):
-                sizes.append(len(found))
-                sums.append(found.sum(dtype=np.uint64))
-                others.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                prefixes.append(prefix(found))
-            bounds = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
-            flat = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(np.array(sums, np.uint64).view(np.int64)),
-                 pa.array(np.array(others, np.uint64).view(np.int64)), pa.ListArray.from_arrays(bounds, flat)],
-                ["doc_id", "n_shingles", "digest", "second_digest", "prefix"])
-
-    sets = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        describe, "doc_id long, n_shingles long, digest long, second_digest long, prefix array<long>")
-    # the partner may be the smaller set, whose own longer prefix ends earlier
-    return sets.withColumn("needed", F.greatest(F.lit(1), F.floor(F.lit(spare * percent / 100) * F.col("n_shingles"))))
+            for first, end, data, bounds in text_slices(batch.column(1)):
+                sizes, sums, others = [], [], []
+                for found in shingles(*word_hashes(data, bounds, WHITE_SPACE), size):
+                    sizes.append(len(found))
+                    sums.append(found.sum(dtype=np.uint64))
+                    others.append(mix(found ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(first, end - first), pa.array(sizes, pa.int64()),
+                     pa.array(np.array(sums, np.uint64).view(np.int64)), pa.array(np.array(others, np.uint64).view(np.int64))],
+                    ["doc_id", "n_shingles", "digest", "second_digest"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        describe, "doc_id long, n_shingles long, digest long, second_digest long")
+
+
+def _prefixes(docs: DataFrame, size: int, percent: int, spare: float) -> DataFrame:
+    """Each text's early n-grams, one row each, with the digest of its set.
+
+    These are the n-grams with the lowest hashes: just enough that any two sets
+    with ``percent`` similarity have one in common, and then ``spare`` of the
+    set's size more.
+    """
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, bounds in text_slices(batch.column(0)):
+                sets = shingles(*word_hashes(data, bounds, WHITE_SPACE), size)
+                prefixes = [found[:len(found) - -(-percent * len(found) // 100) + max(1, math.ceil(spare * len(found)))]
+                            for found in sets]
+                ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
+                sums = np.array([found.sum(dtype=np.uint64) for found in sets], np.uint64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(sums.view(np.int64)), pa.ListArray.from_arrays(ends, np.concatenate(prefixes).view(np.int64))],
+                    ["digest", "prefix"])
+
+    return (docs.select("text").mapInArrow(cut, "digest long, prefix array<long>")
+            .select("digest", F.explode("prefix").alias("ngram")))
 
 
-def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Components that any two similar sets share, from prefixes alone; others are left out."""
-    early = sets.select("doc_id", F.explode("prefix").alias("ngram"))
-    shared = early.groupBy("ngram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    found = (early.join(shared, "ngram").groupBy("doc_id")
-             .agg(F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("shared")))
+def _candidate_groups(docs: DataFrame, sizes: DataFrame, size: int, percent: int, spare: float = 0.1) -> DataFrame:
+    """Components that any two similar sets share, from prefixes alone; others are left out.
+
+    Sets go by their ``digest``; ``sizes`` has those to group, with ``n_shingles``.
+    """
+    # one shuffle brings all holders of an n-gram together; most n-grams have one and go no further
+    holders = Window.partitionBy("ngram")
+    shared = (_prefixes(docs, size, percent, spare)
+              .select("digest", "ngram", F.min("digest").over(holders).alias("least"), F.max("digest").over(holders).alias("most"))
+              .where("least != most").select("digest", "ngram").distinct()
+              .select("digest", "ngram", F.count(F.lit(1)).over(holders).alias("sets")))
+    found = shared.groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("sets", "ngram"))).alias("shared"))
+    # how many n-grams of its longer prefix a set shares at least with any similar set;
+    # the partner may be the smaller set, whose own longer prefix ends earlier
+    needed = F.greatest(F.lit(1), F.floor(F.lit(spare * percent / 100) * F.col("n_shingles")))
     # similar sets fall into the same class of sizes or into neighbouring ones
     band = F.floor(F.log("n_shingles") / F.lit(math.log(100 / percent)))
     rarest = F.expr("slice(shared, 1, cast(size(shared) - needed + 1 as int)).ngram")
-    able = materialize(found.join(sets.select("doc_id", "needed", band.alias("band")), "doc_id")
-                       .where("size(shared) >= needed").select("doc_id", "band", rarest.alias("ngrams")))
-    postings = (able.select("doc_id", "band", F.explode("ngrams").alias("ngram"))
-                .select("doc_id", "ngram", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
-    centres = (postings.groupBy("ngram", "band").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
-               .where("centre != last").drop("last"))
-    return connected_components(postings.join(centres, ["ngram", "band"]), "doc_id", "centre")
+    postings = (found.join(sizes.select("digest", needed.alias("needed"), band.alias("band")), "digest")
+                .where("size(shared) >= needed").select("digest", "band", F.explode(rarest).alias("ngram"))
+                .select("digest", "ngram", F.explode(F.array("band", F.col("band") + 1)).alias("band")))
+    centre = F.min("digest").over(Window.partitionBy("ngram", "band"))
+    # sets that share many n-grams mostly have one centre for them all, so few links are left
+    links = postings.select("digest", centre.alias("centre")).where("digest != centre").distinct()
+    return connected_components(links, "digest", "centre").withColumnRenamed("node", "digest")
+
+
+def _split_by_id(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows whose ``doc_id`` may be among ``ids``, and rows whose ``doc_id`` surely is not.
+
+    A bitmap of hashed ids, of at most 8 MB, goes to every task, so that texts
+    need no shuffle to tell. The first part holds all rows with these ids and a
+    few others, more of them the more ids there are.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS))
+    block, bit = F.floor(place / BLOCK_BITS), place % BLOCK_BITS
+    blocks = materialize(ids.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit).alias("bits")))
+    byte = F.conv(F.hex(F.substring("bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    marked = docs.join(F.broadcast(blocks), block == F.col("block"), "left")
+    return marked.where(held).select(docs.columns), marked.where(~held).select(docs.columns)
 
 
 def _links(docs: DataFrame, units: DataFrame, size: int, percent: int) -> DataFrame:
@@ -100,7 +139,8 @@ def _links(docs: DataFrame, units: DataFrame, size: int, percent: int) -> DataFr
         np.minimum.at(least, labels, ids)
         return pa.table({"a": ids, "b": least[labels]})
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(units, "doc_id")
+    able, _ = _split_by_id(docs.select(F.col("doc_id").cast("long"), "text"), units)
+    texts = able.join(units, "doc_id")
     return texts.groupBy("component", "first", "second").applyInArrow(join, "a long, b long").where("a != b")
 
 
@@ -117,15 +157,13 @@ def near_duplicates(docs: DataFrame, size: int = 4, percent: int = 85, task_ngra
     """
     ship_package(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
-    sets = materialize(ngram_sets(docs, size, percent))
     digests = F.struct("n_shingles", "digest", "second_digest")
-    ids = sets.groupBy("doc_id").agg(F.min(digests).alias("held"))
+    ids = materialize(ngram_sets(docs, size).groupBy("doc_id").agg(F.min(digests).alias("held")))
     classes = (ids.where("held.n_shingles > 0 and doc_id is not null").groupBy("held")
                .agg(F.min("doc_id").alias("class_id")))
-    leaders = classes.select(F.col("class_id").alias("doc_id"), "held.*")
-    groups = _candidate_groups(sets.join(leaders, leaders.columns, "left_semi"), percent)
+    leaders = classes.select(F.col("class_id").alias("doc_id"), "held.n_shingles", "held.digest")
 
-    members = groups.withColumnRenamed("node", "doc_id").join(leaders.drop("second_digest"), "doc_id")
+    members = materialize(_candidate_groups(docs, leaders, size, percent).join(leaders, "digest"))
     parts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / task_ngrams).cast("int").alias("parts"))
     units = (members.join(parts, "component").withColumn("part", F.expr("cast(pmod(xxhash64(doc_id), parts) as int)"))
              .select("doc_id", "digest", "component", "part", F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
@@ -147,6 +185,11 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Texts link when their sets of five-word n-grams are at least 80 % similar.
     Rows without an id cannot be told apart by it and all stay.
     """
-    kept = near_duplicates(docs, size=5, percent=80).where("doc_id = component_id").select("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    labels = materialize(near_duplicates(docs, size=5, percent=80).where("doc_id is not null"))
+    repeated = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).count().where("count > 1").select("doc_id")
+    # only rows that may have to go are shuffled with their texts
+    unsure, kept = _split_by_id(docs.where("doc_id is not null"),
+                                labels.where("doc_id != component_id").select("doc_id").unionByName(repeated))
+    first = labels.where("doc_id = component_id").select("doc_id")
+    return (kept.unionByName(unsure.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
             .unionByName(docs.where("doc_id is null")))

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from caseflow.llm import tries
+from caseflow.llm import ngram_join, tries
 from caseflow.llm.ngram_join import keep_one_per_group, near_duplicates
 from caseflow.llm.tries import linked_groups
 
@@ -109,3 +109,23 @@ def test_one_of_two_texts_that_are_82_percent_similar_stays(spark):
     words = [f"w{k}" for k in range(1215)]
     docs = spark.createDataFrame([(1, " ".join(words[:1000])), (2, " ".join(words)), (3, "another text")], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in keep_one_per_group(docs).collect()) == [1, 3]
+
+
+def test_a_large_group_of_near_copies_needs_few_links(spark, monkeypatch):
+    """However many n-grams two texts share, in however many partitions, they need one link."""
+    links, components = [], ngram_join.connected_components
+    monkeypatch.setattr(ngram_join, "connected_components", lambda edges, *ends: links.append(edges.count()) or components(edges, *ends))
+    words = [f"w{k}" for k in range(300)]
+    rows = [(k, " ".join(words[:k] + ["other"] + words[k + 1:])) for k in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["component_id"] for r in near_duplicates(docs).collect()} == {0}
+    assert links[0] < 10 * len(rows)
+
+
+def test_only_texts_with_a_partner_are_shuffled(spark):
+    docs = spark.range(20_000).selectExpr("id - 5 as doc_id", "'text' as text")
+    wanted = docs.where("doc_id % 100 = 0").select("doc_id")
+    able, others = ngram_join._split_by_id(docs, wanted)
+    able, others = ({r["doc_id"] for r in part.collect()} for part in (able, others))
+    assert {r["doc_id"] for r in wanted.collect()} <= able and len(able) < 250
+    assert not able & others and len(able | others) == 20_000
