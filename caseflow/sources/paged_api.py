@@ -32,6 +32,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 
+import pyarrow as pa
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from caseflow.schemas import RECORD_FIELDS
@@ -121,6 +122,11 @@ class PagedRequestReader(DataSourceReader):
         return [InputPartition(i) for i in range(self.partition_count)]
 
     def read(self, partition):
+        for rows in self.read_pages(partition):
+            yield from rows
+
+    def read_pages(self, partition):
+        """The rows of each page, a list at a time."""
         page = partition.value
         while True:
             params = {"$limit": self.page_size, "$offset": page * self.page_size, "$order": self.order,
@@ -128,11 +134,21 @@ class PagedRequestReader(DataSourceReader):
             records = fetch_json(self.url, params, self.token, self.timeout, self.attempts)
             if not records:
                 return
-            for position, record in enumerate(records):
-                yield (page, position, *[as_text(record.get(f)) for f in RECORD_FIELDS])
+            yield [(page, position, *[as_text(record.get(f)) for f in RECORD_FIELDS])
+                   for position, record in enumerate(records)]
             page += self.partition_count
 
 
+class PagedBatchReader(PagedRequestReader):
+    """Hands Spark whole pages as Arrow batches, which takes far less time than row by row."""
+
+    def read(self, partition):
+        types = [pa.int64(), pa.int32(), *[pa.string()] * len(RECORD_FIELDS)]
+        for rows in self.read_pages(partition):
+            yield pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types)],
+                                             ["page", "position", *RECORD_FIELDS])
+
+
 class PagedRequestSource(DataSource):
     """``spark.read.format("paged_requests")`` after ``spark.dataSource.register``."""
 
@@ -144,7 +160,7 @@ class PagedRequestSource(DataSource):
         return SCHEMA_DDL
 
     def reader(self, schema):
-        return PagedRequestReader(self.options)
+        return PagedBatchReader(self.options)
 
 
 def read_paged_requests(spark, url: str, start: str, end: str, **options):

@@ -110,3 +110,17 @@ def test_cluster_needs_a_shared_checkpoint_folder():
     session = SimpleNamespace(conf={}, sparkContext=context)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         checkpoint_root(session)
+
+
+def test_pages_reach_spark_as_whole_batches(tmp_path):
+    for number in range(3):
+        folder = tmp_path / f"offset={2 * number}"
+        folder.mkdir()
+        (folder / "part-0.txt").write_text('[{"unique_key": 1, "latitude": 40.10}, {"unique_key": "2"}]')
+    source = paged_api.PagedRequestSource({"url": f"file://{tmp_path}", "start": "2025-01-01", "end": "2025-01-02", "page_size": "2",
+                                           "partitions": "1"})
+    reader = source.reader(None)
+    batches = list(reader.read(reader.partitions()[0]))
+    assert [batch.num_rows for batch in batches] == [2, 2, 2]
+    assert batches[1].select(["page", "position", "unique_key", "borough"]).to_pylist() == [
+        {"page": 1, "position": 0, "unique_key": "1", "borough": None}, {"page": 1, "position": 1, "unique_key": "2", "borough": None}]
