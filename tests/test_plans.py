@@ -7,9 +7,11 @@ import os
 import pytest
 
 from caseflow.operators.arrivals import clean_records
+from caseflow.operators.dimensions import accepted_arrivals
 from caseflow.operators.history import load_summary
 from caseflow.plans import boroughs, time_series, workload
 from caseflow.plans.warehouse import fact_upsert_report, plan_load
+from caseflow.schemas import REQUEST_RECORDS_SCHEMA
 from caseflow.sources import tables
 
 
@@ -107,3 +109,18 @@ def test_copies_of_records_are_found_without_a_table_of_all_rows(spark, folder):
     text = plan_text(df)
     assert "Aggregate" not in text and text.count("Exchange") == 1
     assert "Sort" not in text[text.index("Exchange"):]
+
+
+def test_few_refused_pages_do_not_shuffle_large_tables_of_records(spark):
+    values = {"run_id": "1L", "page": "id div 1000", "position": "int(id % 1000)", "unique_key": "string(id + 1)",
+              "created_date": "if(id = 5, null, '2025-01-01T00:00:00')"}
+    records = spark.range(20_000).selectExpr(*[
+        f"cast({values.get(f.name, 'null')} as {f.dataType.simpleString()}) as {f.name}" for f in REQUEST_RECORDS_SCHEMA.fields])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        accepted = accepted_arrivals(records, distinct=False)
+        assert "BroadcastHashJoin" in plan_text(accepted) and "Exchange hashpartitioning" not in plan_text(accepted)
+        assert accepted.count() == 19_000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
