@@ -3,7 +3,7 @@
 A landed page is a JSON array of flat objects. It is parsed with an explicit
 schema (the eleven record fields as text; every other field is dropped), so no
 schema inference pass runs over the data. A JSON number in a text field keeps
-its JSON text. The array is exploded with ``posexplode`` so each record keeps
+its JSON text. The array is exploded with its positions, so each record keeps
 its 0-based place, which with ``(run_id, page)`` is its arrival order.
 
 Malformed input fails the job (``FAILFAST``) rather than silently giving no
@@ -38,13 +38,13 @@ def decode_pages(pages: DataFrame, keep_duplicates: bool = False) -> DataFrame:
     the eleven text fields.
     """
     distinct = pages if keep_duplicates else pages.dropDuplicates(["run_id", "page"])
-    records = parse_body(F.col("body"))
-    objects_only = F.when(F.exists(records, lambda r: r.isNull()), F.raise_error(
-        F.concat(F.lit("page holds an element that is not an object: run "), F.col("run_id").cast("string"),
-                 F.lit(" page "), F.col("page").cast("string")))).otherwise(records)
-    parsed = distinct.select("run_id", "page", "landed_at", objects_only.alias("records"))
+    parsed = distinct.select("run_id", "page", "landed_at", parse_body(F.col("body")).alias("records"))
+    not_object = F.raise_error(F.concat(F.lit("page holds an element that is not an object: run "), F.col("run_id").cast("string"),
+                                        F.lit(" page "), F.col("page").cast("string"))).cast("boolean")
+    # the outer form, because Spark otherwise parses each page again to see whether it holds records
     return (parsed
-            .select("run_id", "page", "landed_at", F.posexplode("records").alias("position", "record"))
+            .select("run_id", "page", "landed_at", F.posexplode_outer("records").alias("position", "record"))
+            .where(F.when(F.col("position").isNull(), False).when(F.col("record").isNull(), not_object).otherwise(True))
             .select("run_id", "page", F.col("position").cast("int").alias("position"), "landed_at",
                     *[F.col(f"record.{f}").alias(f) for f in RECORD_FIELDS]))
 

@@ -12,7 +12,7 @@ from caseflow.operators.history import load_summary
 from caseflow.plans import boroughs, time_series, workload
 from caseflow.plans.warehouse import fact_upsert_report, plan_load
 from caseflow.schemas import REQUEST_RECORDS_SCHEMA
-from caseflow.sources import tables
+from caseflow.sources import json_pages, tables
 
 
 def plan_text(df) -> str:
@@ -124,3 +124,12 @@ def test_few_refused_pages_do_not_shuffle_large_tables_of_records(spark):
         assert accepted.count() == 19_000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_pages_are_parsed_once(spark):
+    pages = spark.range(3).selectExpr("id as run_id", "id as page", "current_timestamp() as landed_at",
+                                      """if(id = 1, '[]', '[{"unique_key":"7"},{"unique_key":8}]') as body""")
+    decoded = json_pages.decode_pages(pages, keep_duplicates=True)
+    assert plan_text(decoded).count("from_json(") == 1
+    assert sorted((r["page"], r["position"], r["unique_key"]) for r in decoded.collect()) == [
+        (0, 0, "7"), (0, 1, "8"), (2, 0, "7"), (2, 1, "8")]
